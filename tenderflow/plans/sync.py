@@ -79,7 +79,7 @@ def rows_sent_by_day(frames: nm.NoticeFrames) -> DataFrame:
     return contacts.unionByName(opps).select("batch_day", "dataset", "rows_sent")
 
 
-def _load(
+def load_frames(
     spark: SparkSession,
     frames: nm.NoticeFrames,
     target_contacts: DataFrame,
@@ -117,7 +117,7 @@ def daily_sync(
     require_resolved(specs, catalog, spec_id)
     frames = frames_for_run(notices, run_date)
     day = batch_day_of(run_date)
-    contacts_path, opps_path = _load(
+    contacts_path, opps_path = load_frames(
         spark, frames, target_contacts, target_opportunities, store, f"daily {day}"
     )
     sent = rows_sent_by_day(frames).drop("batch_day")
@@ -146,7 +146,7 @@ def backfill_sync(
     spark = notices.sparkSession
     require_resolved(specs, catalog, spec_id)
     frames = frames_for_days(notices, start, end)
-    contacts_path, opps_path = _load(
+    contacts_path, opps_path = load_frames(
         spark, frames, target_contacts, target_opportunities, store, f"backfill {start}..{end}"
     )
     return _result(spark, contacts_path, opps_path, rows_sent_by_day(frames))
@@ -174,7 +174,7 @@ def backfill_day_by_day(
     sent = []
     for day in days:
         frames = frames_for_days(notices, day, day)
-        contacts_path, opps_path = _load(spark, frames, contacts, opps, store, f"day {day}")
+        contacts_path, opps_path = load_frames(spark, frames, contacts, opps, store, f"day {day}")
         contacts = spark.read.schema(TARGET_CONTACTS).parquet(contacts_path)
         opps = spark.read.schema(TARGET_OPPORTUNITIES).parquet(opps_path)
         sent.append(rows_sent_by_day(frames))

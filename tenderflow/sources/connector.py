@@ -1,0 +1,176 @@
+"""A paged feed connector: one Spark partition per posting day and notice type.
+
+``spark.read.format("tenderflow_feed")`` asks a *transport* for pages of one
+(day, type) request at a time, on the executors, until a page comes back
+shorter than the page size. Pages are decoded into the nested notice shape
+of the landed table, with ``page_no`` and ``page_pos`` giving feed order.
+
+Transports are small picklable objects with one method,
+``fetch(day, ptype, page_no, page_size) -> dict`` returning a decoded
+response (``{"opportunitiesData": [...]}``). The shipped transport serves a
+landed notice table as if it were the live feed, which makes the connector
+testable without a network: reading through it must give back exactly the
+landed notices of the requested days and types.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+from collections.abc import Iterator, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+from tenderflow.schemas import FEED_NOTICE, REQUESTED_PTYPES
+
+FORMAT = "tenderflow_feed"
+DEFAULT_PAGE_SIZE = 1000
+
+# What the connector returns: the request envelope and the nested notice.
+CONNECTOR_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_day", T.DateType()),
+        T.StructField("ptype", T.StringType()),
+        T.StructField("page_no", T.IntegerType()),
+        T.StructField("page_pos", T.IntegerType()),
+    ]
+    + list(FEED_NOTICE.fields)
+)
+
+
+class LandedTableTransport:
+    """Serves a landed notice table (Parquet) as a paged feed.
+
+    A request for (day, type) sees that batch's notices in feed order
+    ``(page_no, page_pos, notice_id)``, cut into pages of ``page_size``.
+    """
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def fetch(self, day: dt.date, ptype: str, page_no: int, page_size: int) -> dict:
+        import pyarrow.compute as pc
+        import pyarrow.dataset as ds
+
+        data = ds.dataset(self.path, format="parquet")
+        wanted = (pc.field("batch_day") == pc.scalar(day)) & (pc.field("ptype") == pc.scalar(ptype))
+        cols = ["page_no", "page_pos", "notice_id"] + [f.name for f in FEED_NOTICE.fields]
+        table = data.to_table(columns=cols, filter=wanted).sort_by(
+            [("page_no", "ascending"), ("page_pos", "ascending"), ("notice_id", "ascending")]
+        )
+        page = table.slice(page_no * page_size, page_size)
+        notices = page.select([f.name for f in FEED_NOTICE.fields]).to_pylist()
+        return {
+            "totalRecords": table.num_rows,
+            "limit": page_size,
+            "offset": page_no * page_size,
+            "opportunitiesData": notices,
+        }
+
+
+class _Request(InputPartition):
+    def __init__(self, day: dt.date, ptype: str):
+        super().__init__((day, ptype))
+        self.day = day
+        self.ptype = ptype
+
+
+def _arrow_schema():
+    import pyarrow as pa
+
+    def conv(dtype: T.DataType):
+        if isinstance(dtype, T.StructType):
+            return pa.struct([pa.field(f.name, conv(f.dataType)) for f in dtype.fields])
+        if isinstance(dtype, T.ArrayType):
+            return pa.list_(conv(dtype.elementType))
+        if isinstance(dtype, T.DateType):
+            return pa.date32()
+        if isinstance(dtype, T.IntegerType):
+            return pa.int32()
+        return pa.string()
+
+    return pa.schema([pa.field(f.name, conv(f.dataType)) for f in CONNECTOR_SCHEMA.fields])
+
+
+class _FeedReader(DataSourceReader):
+    def __init__(self, options: dict[str, str]):
+        self.days = [dt.date.fromisoformat(d) for d in json.loads(options["days"])]
+        self.ptypes = json.loads(options.get("ptypes", json.dumps(list(REQUESTED_PTYPES))))
+        self.page_size = int(options.get("page_size", DEFAULT_PAGE_SIZE))
+        self.transport = _transport_from(options)
+
+    def partitions(self) -> Sequence[InputPartition]:
+        return [_Request(d, p) for d in self.days for p in self.ptypes]
+
+    def read(self, partition: _Request) -> Iterator:
+        import pyarrow as pa
+
+        schema = _arrow_schema()
+        names = [f.name for f in FEED_NOTICE.fields]
+        page_no = 0
+        while True:
+            response = self.transport.fetch(partition.day, partition.ptype, page_no, self.page_size)
+            data = response.get("opportunitiesData")
+            if not isinstance(data, list):
+                raise ValueError(
+                    f"feed response for {partition.day}/{partition.ptype} page {page_no} has no notice array"
+                )
+            if data:
+                rows = [
+                    {
+                        "batch_day": partition.day,
+                        "ptype": partition.ptype,
+                        "page_no": page_no,
+                        "page_pos": i,
+                        **{k: n.get(k) for k in names},
+                    }
+                    for i, n in enumerate(data)
+                ]
+                yield pa.RecordBatch.from_pylist(rows, schema=schema)
+            if len(data) < self.page_size:
+                return
+            page_no += 1
+
+
+def _transport_from(options: dict[str, str]):
+    kind = options.get("transport", "landed_table")
+    if kind == "landed_table":
+        return LandedTableTransport(options["path"])
+    raise ValueError(f"unknown feed transport: {kind}")
+
+
+class FeedDataSource(DataSource):
+    """Options: ``days`` (JSON list of ISO dates), ``ptypes`` (JSON list),
+    ``page_size``, ``transport`` and the transport's own options (``path``)."""
+
+    @classmethod
+    def name(cls) -> str:
+        return FORMAT
+
+    def schema(self) -> T.StructType:
+        return CONNECTOR_SCHEMA
+
+    def reader(self, schema: T.StructType) -> _FeedReader:
+        return _FeedReader(self.options)
+
+
+def read_feed(
+    spark: SparkSession,
+    days: Sequence[dt.date | str],
+    path: str,
+    ptypes: Sequence[str] = REQUESTED_PTYPES,
+    page_size: int = DEFAULT_PAGE_SIZE,
+) -> DataFrame:
+    """Scan the feed for ``days`` x ``ptypes``, one partition per request."""
+    spark.dataSource.register(FeedDataSource)
+    return (
+        spark.read.format(FORMAT)
+        .option("days", json.dumps([str(d) for d in days]))
+        .option("ptypes", json.dumps(list(ptypes)))
+        .option("page_size", str(page_size))
+        .option("transport", "landed_table")
+        .option("path", path)
+        .load()
+    )

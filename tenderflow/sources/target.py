@@ -1,0 +1,57 @@
+"""Bulk import into the target: contacts first, then opportunities, then a sync check.
+
+The target's bulk import takes JSON array files. ``FolderEndpoint`` is an
+import drop zone on a shared file system: each dataset gets its own folder of
+array files, and "synced" means a file reads back with exactly the records
+that were sent. A hosted endpoint plugs in at the same two methods.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tenderflow.sources.sinks import write_json_arrays
+
+
+@dataclass
+class FolderEndpoint:
+    spark: SparkSession
+    root: str
+
+    def folder(self, dataset: str) -> str:
+        return f"{self.root.rstrip('/')}/{dataset}"
+
+    def send(self, dataset: str, df: DataFrame, batch_size: int) -> DataFrame:
+        """Write the dataset's array files; one report row per file."""
+        return write_json_arrays(df, self.folder(dataset), batch_size)
+
+    def held(self, dataset: str) -> DataFrame:
+        """Records per file as the endpoint holds them."""
+        records = self.spark.read.option("multiLine", "true").json(self.folder(dataset))
+        return records.groupBy(F.col("_metadata.file_name").alias("file_name")).agg(
+            F.count(F.lit(1)).alias("n_held")
+        )
+
+
+def upload(
+    contacts: DataFrame, opportunities: DataFrame, endpoint: FolderEndpoint, batch_size: int = 1000
+) -> DataFrame:
+    """Send contacts, then opportunities, and confirm every file synced.
+
+    Returns one row per file: dataset, file_name, n_records and ``synced``.
+    """
+    reports = []
+    for dataset, df in (("contacts", contacts), ("opportunities", opportunities)):
+        sent = endpoint.send(dataset, df, batch_size)
+        reports.append(
+            sent.join(endpoint.held(dataset), "file_name", "left").select(
+                F.lit(dataset).alias("dataset"),
+                "file_name",
+                "n_records",
+                (F.coalesce(F.col("n_held"), F.lit(0)) == F.col("n_records")).alias("synced"),
+            )
+        )
+    return reports[0].unionByName(reports[1])
