@@ -36,7 +36,8 @@ def filter_notice_type(
 
 
 def is_active(col: str = "active") -> Column:
-    return F.coalesce(F.col(col) == F.lit("Yes"), F.lit(False))
+    """Exactly ``Yes``; a null flag fails the filter (and the test is pushed to the scan)."""
+    return F.col(col) == F.lit("Yes")
 
 
 def filter_active(df: DataFrame, col: str = "active") -> DataFrame:

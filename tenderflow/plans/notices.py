@@ -33,7 +33,12 @@ from pyspark.sql import functions as F
 from tenderflow.functions.text import first_name, has_at_sign, is_role, last_name
 from tenderflow.operators.filters import kept_notice
 from tenderflow.operators.reshape import type_rank
-from tenderflow.operators.skew import DEFAULT_ROWS_PER_TASK, fanout_buckets, salted_join
+from tenderflow.operators.skew import (
+    DEFAULT_MAX_KEYS,
+    DEFAULT_ROWS_PER_TASK,
+    fanout_buckets,
+    salted_join,
+)
 from tenderflow.schemas import (
     ADDRESS_COLUMNS,
     CONTACT_SOURCES,
@@ -151,12 +156,39 @@ def group_number(key_null: str = "_key_null", key: str = "_key") -> Column:
 # --------------------------------------------------------------------------
 
 
-def contact_combos(frames: NoticeFrames, rows_per_task: int | None = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+def hot_groups(
+    frames: NoticeFrames,
+    rows_per_task: int | None = DEFAULT_ROWS_PER_TASK,
+    max_keys: int = DEFAULT_MAX_KEYS,
+) -> DataFrame | None:
+    """The groups whose joins would emit more than ``rows_per_task`` rows, or None.
+
+    Decided once on the driver from the per-group counts: at most
+    ``max_keys`` rows (the hottest) are collected, so the table that is later
+    broadcast has a fixed size bound. With no hot group the joins stay plain.
+    """
+    if not rows_per_task:
+        return None
+    limit = F.lit(rows_per_task)
+    hot = (
+        frames.stats.where((F.col("n_rows") > limit) | (F.col("n_combos") > limit))
+        .orderBy(F.col("n_rows").desc())
+        .limit(max_keys)
+        .collect()
+    )
+    if not hot:
+        return None
+    return frames.stats.sparkSession.createDataFrame(hot, frames.stats.schema)
+
+
+def contact_combos(
+    frames: NoticeFrames, hot: DataFrame | None, rows_per_task: int = DEFAULT_ROWS_PER_TASK
+) -> DataFrame:
     """Every (primary, secondary-or-none) pair of each group."""
     buckets = (
-        fanout_buckets(frames.stats, GROUP, "n_primary", "n_secondary", "left", rows_per_task)
-        if rows_per_task
-        else None
+        None
+        if hot is None
+        else fanout_buckets(hot, GROUP, "n_primary", "n_secondary", "left", rows_per_task)
     )
     return salted_join(
         frames.primaries, frames.secondaries, GROUP, "left", buckets, ["_pord"], ["_sord"]
@@ -170,11 +202,12 @@ def opportunity_rows(frames: NoticeFrames, rows_per_task: int | None = DEFAULT_R
     wide notice payload is shuffled once and never multiplied before the last
     join. Hot groups are split by predicted output size.
     """
-    combos = contact_combos(frames, rows_per_task)
+    hot = hot_groups(frames, rows_per_task)
+    combos = contact_combos(frames, hot, rows_per_task or DEFAULT_ROWS_PER_TASK)
     buckets = (
-        fanout_buckets(frames.stats, GROUP, "n_notices", "n_combos", "inner", rows_per_task)
-        if rows_per_task
-        else None
+        None
+        if hot is None
+        else fanout_buckets(hot, GROUP, "n_notices", "n_combos", "inner", rows_per_task)
     )
     rows = salted_join(frames.notices, combos, GROUP, "inner", buckets, ["_nord"], ["_pord", "_sord"])
     return rows.withColumn("_rank", type_rank("ptype"))
@@ -195,19 +228,27 @@ def opportunities(kept: DataFrame, null_keys_match: bool = False, **kw) -> DataF
 # --------------------------------------------------------------------------
 
 
-def _first_notice(frames: NoticeFrames, agg=F.min) -> DataFrame:
-    payload = [*NOTICE_COLUMNS, "uiLink", "notice_id"]
+_WHOLE_NOTICE = (*NOTICE_COLUMNS, "uiLink", "notice_id")
+# The notice columns a unique contact takes from its first opportunity.
+_CONTACT_NOTICE_COLUMNS = tuple(src for _, src in CONTACT_SOURCES if not src.startswith("primary_"))
+
+
+def _first_notice(frames: NoticeFrames, agg=F.min, payload=_WHOLE_NOTICE) -> DataFrame:
+    """The first (or, with ``max``, last) notice of each group, carrying ``payload``.
+
+    Only the listed columns enter the aggregate, so the scan reads no more.
+    """
     return frames.notices.groupBy(*GROUP).agg(agg(F.struct("_nord", *payload)).alias("_n"))
 
 
-def primary_candidates(frames: NoticeFrames) -> DataFrame:
+def primary_candidates(frames: NoticeFrames, payload=_WHOLE_NOTICE) -> DataFrame:
     """One row per (group, valid primary mention), carrying the group's first notice.
 
     Among the opportunity rows of a primary mention, the first in feed order
     is always the one with its group's first notice, so this frame holds every
     candidate for "first row of an address" with no fan-out.
     """
-    first = _first_notice(frames, F.min)
+    first = _first_notice(frames, F.min, payload)
     return frames.primaries.join(first, list(GROUP), "inner").withColumn("_rank", type_rank("ptype"))
 
 
@@ -259,7 +300,7 @@ def unique_contact_rows(frames: NoticeFrames) -> DataFrame:
     organisation from that row's notice. ``_ord`` keeps the row's feed order
     for the keyed load.
     """
-    cand = primary_candidates(frames)
+    cand = primary_candidates(frames, _CONTACT_NOTICE_COLUMNS)
     order = F.struct(F.col("_rank"), F.col("_n._nord").alias("n"), F.col("_pord").alias("p"))
     sources = {
         "primary_email": F.col("primary_email"),
