@@ -86,8 +86,6 @@ def require_resolved(specs: DataFrame, catalog: DataFrame, spec_id: int) -> dict
 
     Returns ``{source: field_id}``; the mapping is bounded by the spec's size.
     """
-    if not specs.where(F.col("spec_id") == F.lit(spec_id)).take(1):
-        raise ValueError(f"no import spec {spec_id}")
     fields = spec_fields(specs.where(F.col("spec_id") == F.lit(spec_id)))
     ids = first_field_ids(catalog)
     rows = (
@@ -99,6 +97,8 @@ def require_resolved(specs: DataFrame, catalog: DataFrame, spec_id: int) -> dict
         .select(fields["source"], fields["target"], ids["field_id"])
         .collect()
     )
+    if not rows:
+        raise ValueError(f"import spec {spec_id} is absent or maps no fields")
     missing = sorted(r.target for r in rows if r.field_id is None)
     if missing:
         raise ValueError(f"spec {spec_id}: catalog lacks mapped fields {missing}")

@@ -419,3 +419,7 @@ def target_import_upload(spark: SparkSession, root: str) -> DataFrame:
     opps = nm.opportunity_table(nm.opportunity_rows(frames))
     endpoint = FolderEndpoint(spark, fresh_folder(spark, "target-import"))
     return upload(contacts, opps, endpoint, BATCH_SIZE)
+
+
+def opportunities_by_number_history(spark: SparkSession, root: str) -> DataFrame:
+    return reports.opportunities_by_number_history(_notices(spark, root))

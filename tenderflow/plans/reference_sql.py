@@ -463,7 +463,7 @@ flat AS (
          officeAddress.state AS officeAddressState FROM rows
 ),
 ob AS (
-  SELECT {_STORED}, batch_day FROM flat
+  SELECT {_STORED}, batch_day, CAST(type_rank AS INTEGER) AS type_rank FROM flat
   QUALIFY row_number() OVER (
     PARTITION BY batch_day, solicitationNumber
     ORDER BY type_rank DESC, page_no DESC, page_pos DESC, notice_id DESC,
@@ -748,3 +748,7 @@ SELECT 'contacts' AS dataset, count(DISTINCT primary_email) AS rows_sent FROM ro
 UNION ALL
 SELECT 'opportunities', count(*) FROM rows"""
 )
+
+OPPORTUNITIES_BY_NUMBER_HISTORY_SQL = (
+    _opportunity_batch("TRUE") + f"\nSELECT solicitationNumber, batch_day, type_rank, {_STORED.replace('solicitationNumber, ', '')} FROM ob"
+)

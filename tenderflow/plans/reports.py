@@ -236,3 +236,21 @@ def previous_days(notices: DataFrame) -> DataFrame:
     runs = notices.select(utc_date("landed_at").alias("run_date")).distinct()
     window = F.date_sub(F.col("run_date"), 1)
     return runs.select("run_date", window.alias("window_day"), window_text(window).alias("window_text"))
+
+
+def opportunities_by_number_history(notices: DataFrame) -> DataFrame:
+    """Every posting day's last row per solicitation number, as the keyed load sees it.
+
+    One row per (solicitationNumber, batch_day) with the winning row's type
+    rank and its 22 stored columns: which day's version a snapshot holds can
+    be traced back here.
+    """
+    from tenderflow.schemas import OPPORTUNITY_STORED_COLUMNS
+
+    rows = nm.last_rows_by_number(frames_for_days(notices))
+    return rows.select(
+        "solicitationNumber",
+        "batch_day",
+        F.col("_ord._rank").cast("int").alias("type_rank"),
+        *[c for c in OPPORTUNITY_STORED_COLUMNS if c != "solicitationNumber"],
+    )

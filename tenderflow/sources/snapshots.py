@@ -35,6 +35,8 @@ class SnapshotStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_log"
+        # Versions this process published; the log stays the durable record.
+        self._published: dict[str, tuple[int, str]] = {}
 
     def _log(self) -> DataFrame | None:
         from pyarrow import fs
@@ -46,6 +48,8 @@ class SnapshotStore:
 
     def current(self, dataset: str) -> tuple[int, str] | None:
         """``(version, path)`` of the latest published version, or None."""
+        if dataset in self._published:
+            return self._published[dataset]
         log = self._log()
         if log is None:
             return None
@@ -82,4 +86,5 @@ class SnapshotStore:
             [(dataset, version, path, rows, dt.datetime.now(dt.timezone.utc), note)], _LOG_SCHEMA
         )
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        self._published[dataset] = (version, path)
         return path, rows

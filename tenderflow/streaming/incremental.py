@@ -89,9 +89,8 @@ class IncrementalLoad:
     spec_id: int = DEFAULT_OPPORTUNITY_SPEC
     max_files_per_trigger: int | None = None
 
-    @property
-    def store(self) -> SnapshotStore:
-        return SnapshotStore(self.spark, f"{self.work.rstrip('/')}/snapshots")
+    def __post_init__(self) -> None:
+        self.store = SnapshotStore(self.spark, f"{self.work.rstrip('/')}/snapshots")
 
     def _current(self, dataset: str, initial: str, schema) -> DataFrame:
         current = self.store.read(dataset, schema)

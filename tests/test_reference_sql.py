@@ -65,6 +65,7 @@ CASES = {
     "cap_per_batch": sql.CAP_PER_BATCH_SQL,
     "cap_loss_report": sql.CAP_LOSS_REPORT_SQL,
     "previous_day": sql.PREVIOUS_DAY_SQL,
+    "opportunities_by_number_history": sql.OPPORTUNITIES_BY_NUMBER_HISTORY_SQL,
 }
 
 _ducks = {}
