@@ -84,10 +84,28 @@ def repeated_notice_report(notices: DataFrame) -> DataFrame:
     """Groups of notices delivered more than once within one day and type.
 
     Copies are equal in every payload column (nested values included, nulls
-    equal). The grouping keys are the full payload, so equality is exact.
+    equal). Two passes keep this exact without shuffling every payload:
+
+    1. group by a 96-bit fingerprint of the payload (two independent hashes),
+       which shuffles a few bytes per notice and finds every group of copies
+       (plus, very rarely, rows that merely collide);
+    2. group only the rows of fingerprints seen twice or more by their full
+       payload, so a collision can never merge different notices.
+
+    The candidate fingerprints are few when copies are rare, and adaptive
+    execution then broadcasts them after measuring their size.
     """
+    payload = [F.col(c) for c in _PAYLOAD]
+    fingerprinted = notices.withColumns(
+        {"_fp1": F.xxhash64(*payload), "_fp2": F.hash(*payload)}
+    )
+    keys = ["batch_day", "ptype", "_fp1", "_fp2"]
+    candidates = (
+        fingerprinted.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select(*keys)
+    )
     return (
-        notices.groupBy("batch_day", "ptype", *_PAYLOAD)
+        fingerprinted.join(candidates, keys, "left_semi")
+        .groupBy("batch_day", "ptype", *_PAYLOAD)
         .agg(
             F.count(F.lit(1)).alias("n_copies"),
             F.min(F.struct("page_no", "page_pos", "notice_id")).alias("_first"),

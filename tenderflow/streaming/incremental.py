@@ -42,9 +42,15 @@ class SeenRows:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    # Files per posting day and epoch: enough to keep a heavy day off one
+    # task, few enough that reloads do not drown in small files.
+    FILES_PER_DAY = 4
+
     def record(self, batch: DataFrame, epoch: int) -> None:
+        bucket = F.pmod(F.xxhash64("notice_id", "page_no", "page_pos"), F.lit(self.FILES_PER_DAY))
         (
-            batch.write.mode("overwrite")
+            batch.repartition(F.col("batch_day"), bucket)
+            .write.mode("overwrite")
             .partitionBy("batch_day")
             .parquet(f"{self.root}/epoch={epoch:012d}")
         )

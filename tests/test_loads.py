@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fixture_day import RUN_DATE, fixture_notices
 from tenderflow.operators import mapping, upsert
 from tenderflow.plans import daily, sync
-from tenderflow.schemas import TARGET_CONTACTS, TARGET_OPPORTUNITIES
+from tenderflow.schemas import FIELD_CATALOG, IMPORT_SPECS, TARGET_CONTACTS, TARGET_OPPORTUNITIES
 from tenderflow.sources.snapshots import SnapshotStore
 from tenderflow.sources.tables import read_table
 
@@ -97,16 +97,16 @@ def test_multi_match_key_is_rejected(spark):
 def test_catalog_first_id_wins_and_missing_name_fails(spark):
     specs = spark.createDataFrame(
         [(1, "s", "custom_object", 10, "k", "always", None, None, None, None, [("a", "x"), ("b", "y")])],
-        read_table.__globals__["TABLE_SCHEMAS"]["import_specs"],
+        IMPORT_SPECS,
     )
     catalog = spark.createDataFrame(
         [(10, "obj", dt.datetime(2020, 1, 1), [("1", "x"), ("2", "x"), ("3", "y")])],
-        read_table.__globals__["TABLE_SCHEMAS"]["field_catalog"],
+        FIELD_CATALOG,
     )
     assert mapping.require_resolved(specs, catalog, 1) == {"a": "1", "b": "3"}
     short = spark.createDataFrame(
         [(10, "obj", dt.datetime(2020, 1, 1), [("1", "x"), ("3", "Y ")])],
-        read_table.__globals__["TABLE_SCHEMAS"]["field_catalog"],
+        FIELD_CATALOG,
     )
     with pytest.raises(ValueError, match="lacks"):
         mapping.require_resolved(specs, short, 1)
