@@ -11,14 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderflow.functions.dates import batch_day_of
 from tenderflow.functions import records, text
 from tenderflow.operators import filters, mapping, reshape, upsert
 from tenderflow.plans import daily, reports, sync
 from tenderflow.plans import notices as nm
 from tenderflow.schemas import (
     CONTACT_COLUMNS,
-    OPPORTUNITY_COLUMNS,
     ROLE_PRIMARY,
     ROLE_SECONDARY,
     TARGET_OPPORTUNITY_COLUMNS,

@@ -118,24 +118,29 @@ def repeated_notice_report(notices: DataFrame) -> DataFrame:
 def refetch_conflicts(pages: DataFrame) -> DataFrame:
     """Page slots fetched successfully more than once, and whether the fetches differ.
 
-    Bodies are compared by their SHA-256 digest, so only 32 bytes per fetch
-    are shuffled however large the responses are.
+    Bodies are judged and digested (SHA-256) where they are read, so the
+    shuffles carry a verdict and 32 bytes per fetch however large the
+    responses are. One aggregation does everything: the latest fetch's
+    usability is a ``max`` over (fetched_at, page_id, usable).
     """
-    ok = (
-        pages.where(F.col("status") == 200)
-        .groupBy(*SLOT)
+    fetches = pages.select(
+        *SLOT,
+        (F.col("status") == 200).alias("_ok"),
+        F.when(F.col("status") == 200, F.sha2(F.col("body"), 256)).alias("_digest"),
+        F.struct(
+            "fetched_at", "page_id", page_verdict().isin(*USABLE_VERDICTS).alias("usable")
+        ).alias("_order"),
+    )
+    return (
+        fetches.groupBy(*SLOT)
         .agg(
-            F.count(F.lit(1)).alias("n_ok_fetches"),
-            F.countDistinct(F.sha2(F.col("body"), 256)).alias("n_distinct_bodies"),
+            F.count(F.when(F.col("_ok"), F.lit(1))).alias("n_ok_fetches"),
+            F.countDistinct("_digest").alias("n_distinct_bodies"),
+            F.max("_order").alias("_latest"),
         )
         .where(F.col("n_ok_fetches") >= 2)
+        .select(*SLOT, "n_ok_fetches", "n_distinct_bodies", F.col("_latest.usable").alias("latest_usable"))
     )
-    latest = pages.groupBy(*SLOT).agg(F.max(F.struct("fetched_at", "page_id", "status", "body")).alias("_l"))
-    usable = latest.select(
-        *SLOT,
-        page_verdict(F.col("_l.status"), F.col("_l.body")).isin(*USABLE_VERDICTS).alias("latest_usable"),
-    )
-    return ok.join(usable, list(SLOT), "inner")
 
 
 def late_arrival_report(notices: DataFrame) -> DataFrame:

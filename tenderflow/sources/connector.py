@@ -49,17 +49,25 @@ class LandedTableTransport:
 
     def __init__(self, path: str):
         self.path = path
+        # The batch being paged through; a reader task asks for one batch only.
+        self._batch = None
+
+    def _ordered_batch(self, day: dt.date, ptype: str):
+        if self._batch is None or self._batch[0] != (day, ptype):
+            import pyarrow.compute as pc
+            import pyarrow.dataset as ds
+
+            data = ds.dataset(self.path, format="parquet")
+            wanted = (pc.field("batch_day") == pc.scalar(day)) & (pc.field("ptype") == pc.scalar(ptype))
+            cols = ["page_no", "page_pos", "notice_id"] + [f.name for f in FEED_NOTICE.fields]
+            table = data.to_table(columns=cols, filter=wanted).sort_by(
+                [("page_no", "ascending"), ("page_pos", "ascending"), ("notice_id", "ascending")]
+            )
+            self._batch = ((day, ptype), table)
+        return self._batch[1]
 
     def fetch(self, day: dt.date, ptype: str, page_no: int, page_size: int) -> dict:
-        import pyarrow.compute as pc
-        import pyarrow.dataset as ds
-
-        data = ds.dataset(self.path, format="parquet")
-        wanted = (pc.field("batch_day") == pc.scalar(day)) & (pc.field("ptype") == pc.scalar(ptype))
-        cols = ["page_no", "page_pos", "notice_id"] + [f.name for f in FEED_NOTICE.fields]
-        table = data.to_table(columns=cols, filter=wanted).sort_by(
-            [("page_no", "ascending"), ("page_pos", "ascending"), ("notice_id", "ascending")]
-        )
+        table = self._ordered_batch(day, ptype)
         page = table.slice(page_no * page_size, page_size)
         notices = page.select([f.name for f in FEED_NOTICE.fields]).to_pylist()
         return {

@@ -87,12 +87,23 @@ def notice_feed_scan(
 
 
 def feed_page_validation(pages: DataFrame) -> DataFrame:
-    """One verdict per fetched response, with whether it is its slot's latest."""
-    latest = pages.groupBy(*SLOT).agg(F.max(_latest_order()).alias("_latest"))
-    judged = pages.join(latest, list(SLOT), "inner").select(
+    """One verdict per fetched response, with whether it is its slot's latest.
+
+    Bodies are judged where they are read; only the verdict and a few ids
+    travel through the shuffle that finds each slot's latest fetch.
+    """
+    verdicts = pages.select(
+        *SLOT,
         "page_id",
+        "fetched_at",
         page_verdict().alias("verdict"),
         page_notice_count().alias("n_notices_raw"),
+    )
+    latest = verdicts.groupBy(*SLOT).agg(F.max(_latest_order()).alias("_latest"))
+    judged = verdicts.join(latest, list(SLOT), "inner").select(
+        "page_id",
+        "verdict",
+        "n_notices_raw",
         (_latest_order() == F.col("_latest")).alias("latest"),
     )
     return judged.select(

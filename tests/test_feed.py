@@ -92,3 +92,21 @@ def test_request_cap_keeps_first_thousand(spark):
     capped = cap_per_batch(df, 1000)
     assert capped.count() == 1000
     assert capped.agg(F.max("notice_id")).first()[0] == 999
+
+
+def test_refetch_conflicts_judges_the_latest_fetch(spark):
+    from tenderflow.plans.reports import refetch_conflicts
+
+    day = dt.date(2020, 12, 21)
+    empty = json.dumps({"opportunitiesData": []})
+    rows = [
+        (1, day, "o", 0, dt.datetime(2020, 12, 22, 1), 200, empty),
+        (2, day, "o", 0, dt.datetime(2020, 12, 22, 2), 200, json.dumps({"opportunitiesData": [{"title": "x"}]})),
+        (3, day, "o", 0, dt.datetime(2020, 12, 22, 3), 503, '{"error": "busy"}'),
+        (4, day, "k", 0, dt.datetime(2020, 12, 22, 1), 200, empty),
+        (5, day, "k", 0, dt.datetime(2020, 12, 22, 1), 200, empty),
+        (6, day, "a", 0, dt.datetime(2020, 12, 22, 1), 200, empty),
+    ]
+    pages = spark.createDataFrame(rows, fixture_pages(spark).schema)
+    got = {r.ptype: (r.n_ok_fetches, r.n_distinct_bodies, r.latest_usable) for r in refetch_conflicts(pages).collect()}
+    assert got == {"o": (2, 2, False), "k": (2, 1, True)}

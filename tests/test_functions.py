@@ -4,8 +4,6 @@ import datetime as dt
 import json
 import random
 
-from pyspark.sql import functions as F
-
 from tenderflow.functions.dates import previous_day, utc_date, window_text
 from tenderflow.functions.records import json_record, stringify
 from tenderflow.functions.text import first_name, has_at_sign, last_name, title_case
