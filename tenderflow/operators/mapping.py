@@ -156,17 +156,21 @@ def spec_mapping(specs: DataFrame, spec_id: int) -> list[tuple[str, str]]:
     return [(r.source, r.target) for r in rows]
 
 
-def apply_field_mapping(df: DataFrame, mapping: Sequence[tuple[str, str]], sep: str = "_") -> DataFrame:
+def apply_field_mapping(
+    df: DataFrame, mapping: Sequence[tuple[str, str]], sep: str = "_", order: str = "input"
+) -> DataFrame:
     """Bind columns to target field names; unmapped columns are dropped.
 
-    Output keeps the input's column order. Dots in target names become
-    ``sep`` so the result is easy to address.
+    ``order`` is ``"input"`` (the upload's column order) or ``"spec"`` (the
+    spec's declaration order). Dots in target names become ``sep`` so the
+    result is easy to address.
     """
     targets = {s: t for s, t in mapping}
     missing = [s for s in targets if s not in df.columns]
     if missing:
         raise ValueError(f"mapped columns not in the upload: {missing}")
-    return df.select(*[F.col(_q(c)).alias(targets[c].replace(".", sep)) for c in df.columns if c in targets])
+    sources = [s for s, _ in mapping] if order == "spec" else [c for c in df.columns if c in targets]
+    return df.select(*[F.col(_q(c)).alias(targets[c].replace(".", sep)) for c in sources])
 
 
 def _norm_name(c):

@@ -197,7 +197,7 @@ def contact_import_definition(spark: SparkSession, root: str) -> DataFrame:
 
 def contact_field_mapping(spark: SparkSession, root: str) -> DataFrame:
     pairs = mapping.spec_mapping(_t(spark, root, "import_specs"), CONTACT_SPEC)
-    return mapping.apply_field_mapping(unique_contacts(spark, root), pairs)
+    return mapping.apply_field_mapping(unique_contacts(spark, root), pairs, order="spec")
 
 
 def opportunity_field_mapping(spark: SparkSession, root: str) -> DataFrame:
@@ -307,7 +307,10 @@ def flatten_struct(spark: SparkSession, root: str) -> DataFrame:
 
 
 def explode_contacts(spark: SparkSession, root: str) -> DataFrame:
-    return reshape.explode_contacts(_notices(spark, root), carry=("notice_id", "solicitationNumber"))
+    mentions = reshape.explode_contacts(_notices(spark, root), carry=("notice_id", "solicitationNumber"))
+    return mentions.select(
+        "notice_id", "contact_pos", "solicitationNumber", "type", "email", "phone", "title", "fullName"
+    )
 
 
 def filter_valid_email(spark: SparkSession, root: str) -> DataFrame:
