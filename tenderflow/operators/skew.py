@@ -106,9 +106,20 @@ def salted_join(
     ``left_id`` and ``right_id`` name columns that identify a row on each side;
     their hash picks the row's bucket, so a retried task re-creates exactly
     the same split. Without ``buckets`` this is a plain join.
+
+    Both sides are hash-partitioned on the key and bucket into a fixed number
+    of partitions (at least twice the bucket count). Adaptive execution would
+    otherwise coalesce the shuffle, because the join's *input* is small, and
+    put the buckets of a hot key back into one task.
     """
     if buckets is None:
         return left.join(right, list(on), how)
+    total = buckets.select(F.sum(F.col(_SA) * F.col(_SB))).first()[0] or 1
+    try:
+        default_parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        default_parts = 200
+    parts = max(default_parts, 2 * int(total))
     hot = F.broadcast(buckets)
     sa = F.coalesce(F.col(_SA), F.lit(1))
     sb = F.coalesce(F.col(_SB), F.lit(1))
@@ -124,7 +135,10 @@ def salted_join(
         .withColumn(_SI, F.explode(F.sequence(F.lit(0), sa - 1)))
         .drop(_SA, _SB)
     )
-    return lhs.join(rhs, [*on, _SI, _SJ], how).drop(_SI, _SJ)
+    keys = [*on, _SI, _SJ]
+    lhs = lhs.repartition(parts, *keys)
+    rhs = rhs.repartition(parts, *keys)
+    return lhs.join(rhs, keys, how).drop(_SI, _SJ)
 
 
 def _misra_gries(counts: pd.Series, capacity: int) -> pd.Series:
