@@ -65,3 +65,11 @@ def test_partitioning_does_not_change_results(spark):
     base = sorted(map(tuple, daily.opportunities(notices, RUN_DATE).collect()), key=repr)
     spread = sorted(map(tuple, daily.opportunities(notices.repartition(7), RUN_DATE).collect()), key=repr)
     assert base == spread
+
+
+def test_salted_plan_returns_the_same_rows(spark):
+    notices = fixture_notices(spark)
+    plain = sorted(map(tuple, daily.opportunities(notices, RUN_DATE, rows_per_task=None).collect()), key=repr)
+    # A budget of one row per task makes every group hot, so every join is split.
+    salted = sorted(map(tuple, daily.opportunities(notices, RUN_DATE, rows_per_task=1).collect()), key=repr)
+    assert salted == plain and len(plain) == 9
