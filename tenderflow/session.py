@@ -50,11 +50,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     session without one gets a fresh temporary folder, since there every
     "executor" shares the driver's disk.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # sessions without a local SparkContext (remote clients)
+        sc = None
+    current = (sc.getCheckpointDir() if sc else None) or spark.conf.get("spark.checkpoint.dir", None)
     if current:
         return current.rstrip("/")
-    if sc.master.startswith("local"):
+    if sc is not None and sc.master.startswith("local"):
         folder = tempfile.mkdtemp(prefix="tenderflow-checkpoints-")
         sc.setCheckpointDir(folder)
         return (sc.getCheckpointDir() or folder).rstrip("/")
