@@ -96,6 +96,20 @@ def load_frames(
     return contacts_path, opps_path
 
 
+def report_rows_sent(rows_sent: DataFrame, store: SnapshotStore, note: str) -> DataFrame:
+    """Write the run's rows-sent report beside its snapshots, log it, and read it back.
+
+    The report has one row per dataset (and posting day for multi-day runs),
+    so collecting it for the log is cheap.
+    """
+    folder = f"{store.root}/rows_sent/{note.replace(' ', '_').replace('/', '-')}"
+    rows_sent.write.mode("errorifexists").parquet(folder)
+    report = rows_sent.sparkSession.read.schema(rows_sent.schema).parquet(folder)
+    for row in report.collect():
+        log.info("rows sent %s", row.asDict())
+    return report
+
+
 def _result(spark, contacts_path, opps_path, rows_sent) -> SyncResult:
     contacts = spark.read.schema(TARGET_CONTACTS).parquet(contacts_path)
     opps = spark.read.schema(TARGET_OPPORTUNITIES).parquet(opps_path)
@@ -120,7 +134,7 @@ def daily_sync(
     contacts_path, opps_path = load_frames(
         spark, frames, target_contacts, target_opportunities, store, f"daily {day}"
     )
-    sent = rows_sent_by_day(frames).drop("batch_day")
+    sent = report_rows_sent(rows_sent_by_day(frames).drop("batch_day"), store, f"daily-{day}")
     return _result(spark, contacts_path, opps_path, sent)
 
 
@@ -149,7 +163,8 @@ def backfill_sync(
     contacts_path, opps_path = load_frames(
         spark, frames, target_contacts, target_opportunities, store, f"backfill {start}..{end}"
     )
-    return _result(spark, contacts_path, opps_path, rows_sent_by_day(frames))
+    sent = report_rows_sent(rows_sent_by_day(frames), store, f"backfill-{start}-{end}")
+    return _result(spark, contacts_path, opps_path, sent)
 
 
 def backfill_day_by_day(

@@ -142,3 +142,11 @@ def test_backfill_in_one_pass_equals_day_by_day_in_any_order(spark, sf001, scrat
     step = sync.backfill_day_by_day(*args, SnapshotStore(spark, f"{scratch}/step"), shuffled)
     for a, b in ((one.opportunities, step.opportunities), (one.contacts, step.contacts)):
         assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
+
+
+def test_daily_sync_reports_rows_sent(spark, sf001, scratch):
+    args = [read_table(spark, sf001, t) for t in ("notices", "target_contacts", "target_opportunities", "import_specs", "field_catalog")]
+    result = sync.daily_sync(*args, "2026-11-19", SnapshotStore(spark, f"{scratch}/store"))
+    sent = {r.dataset: r.rows_sent for r in result.rows_sent.collect()}
+    counts = {r.dataset: r.rows_sent for r in daily.load_counts(args[0], "2026-11-19").collect()}
+    assert sent == counts
