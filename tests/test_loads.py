@@ -150,3 +150,24 @@ def test_daily_sync_reports_rows_sent(spark, sf001, scratch):
     sent = {r.dataset: r.rows_sent for r in result.rows_sent.collect()}
     counts = {r.dataset: r.rows_sent for r in daily.load_counts(args[0], "2026-11-19").collect()}
     assert sent == counts
+
+
+def test_running_the_daily_sync_twice_equals_running_it_once(spark, sf001, scratch):
+    notices, contacts, opps, specs, catalog = [
+        read_table(spark, sf001, t) for t in ("notices", "target_contacts", "target_opportunities", "import_specs", "field_catalog")
+    ]
+    once = sync.daily_sync(notices, contacts, opps, specs, catalog, "2026-11-19", SnapshotStore(spark, f"{scratch}/a"))
+    twice = sync.daily_sync(
+        notices, once.contacts, once.opportunities, specs, catalog, "2026-11-19", SnapshotStore(spark, f"{scratch}/b")
+    )
+    for a, b in ((once.contacts, twice.contacts), (once.opportunities, twice.opportunities)):
+        assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
+
+
+def test_results_do_not_depend_on_input_partitioning(spark, sf001):
+    notices = read_table(spark, sf001, "notices")
+    spread = notices.repartition(13)
+    for build in (daily.unique_contacts, daily.dedup_first, daily.opportunities):
+        a = sorted(map(tuple, build(notices, "2026-11-19").collect()), key=repr)
+        b = sorted(map(tuple, build(spread, "2026-11-19").collect()), key=repr)
+        assert a == b
