@@ -9,8 +9,10 @@ whole from every row seen so far.
 Durability and replay:
 
 * Progress (files read, batches committed) lives in the stream checkpoint.
-* Every micro-batch's rows are kept under ``<work>/seen/epoch=<id>``,
-  written with overwrite, so a replayed epoch leaves exactly one copy.
+* Every micro-batch's rows are kept under
+  ``<work>/seen/batch_day=<day>/epoch=<id>``, written with dynamic partition
+  overwrite, so a replayed epoch leaves exactly one copy, and a reload lists
+  only the folders of the days it touches.
 * Keyed loads are idempotent and order-independent (newest day wins, a day
   never overwrites a later one), so replaying an epoch after a crash, or
   reloading a day again when its late rows arrive, changes nothing that a
@@ -47,20 +49,25 @@ class SeenRows:
     FILES_PER_DAY = 4
 
     def record(self, batch: DataFrame, epoch: int) -> None:
+        """Keep a micro-batch's rows under ``batch_day=<d>/epoch=<id>``.
+
+        Dynamic partition overwrite replaces exactly the (day, epoch) folders
+        this batch writes, so replaying an epoch leaves one copy of its rows.
+        """
         bucket = F.pmod(F.xxhash64("notice_id", "page_no", "page_pos"), F.lit(self.FILES_PER_DAY))
         (
-            batch.repartition(F.col("batch_day"), bucket)
+            batch.withColumn("epoch", F.lit(epoch).cast("long"))
+            .repartition(F.col("batch_day"), bucket)
             .write.mode("overwrite")
-            .partitionBy("batch_day")
-            .parquet(f"{self.root}/epoch={epoch:012d}")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_day", "epoch")
+            .parquet(self.root)
         )
 
     def days(self, days: list) -> DataFrame:
-        rows = (
-            self.spark.read.option("basePath", self.root)
-            .parquet(f"{self.root}/epoch=*")
-            .where(F.col("batch_day").isin(days))
-        )
+        """All rows seen so far for ``days``; only those days' folders are listed."""
+        paths = [f"{self.root}/batch_day={d.isoformat()}" for d in days]
+        rows = self.spark.read.option("basePath", self.root).parquet(*paths)
         return rows.select(*[F.col(f.name).cast(f.dataType) for f in NOTICES.fields])
 
 
