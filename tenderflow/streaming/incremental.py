@@ -28,6 +28,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tenderflow.operators.mapping import require_resolved
@@ -180,5 +181,15 @@ class DailyContactsStream:
         return writer.start()
 
     def result(self) -> DataFrame:
+        """Every posting day's unique contacts so far (empty, with its schema, before any)."""
+        from pyarrow import fs
+
+        filesystem, path = fs.FileSystem.from_uri(self.result_path)
+        if filesystem.get_file_info(path).type == fs.FileType.NotFound:
+            schema = T.StructType(
+                [T.StructField("batch_day", T.DateType())]
+                + [T.StructField(c, T.StringType()) for c in CONTACT_COLUMNS]
+            )
+            return self.spark.createDataFrame([], schema)
         df = self.spark.read.parquet(self.result_path)
         return df.select("batch_day", *CONTACT_COLUMNS)

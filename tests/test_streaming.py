@@ -78,3 +78,9 @@ def test_daily_contacts_stream_equals_per_day_unique_contacts(spark, sf001, scra
     want = nm.unique_contact_rows(daily.frames_for_days(read_table(spark, sf001, "notices")))
     assert len(staged) == 3
     assert _sorted(stream.result()) == _sorted(want.select("batch_day", *CONTACT_COLUMNS))
+
+
+def test_daily_contacts_before_any_rows_is_empty_with_schema(spark, scratch):
+    stream = DailyContactsStream(spark, f"{scratch}/landing", f"{scratch}/state", f"{scratch}/ckpt")
+    result = stream.result()
+    assert result.count() == 0 and result.columns == ["batch_day", *CONTACT_COLUMNS]
