@@ -75,3 +75,10 @@ def test_dates_are_utc_and_month_day_year(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert (row.d, row.p, row.w) == (dt.date(2026, 11, 10), dt.date(2026, 11, 9), "11/09/2026")
+
+
+def test_command_line_lists_every_packaged_job():
+    from tenderflow.__main__ import job_names
+
+    names = job_names()
+    assert "unique_contacts" in names and "daily_sync" in names and len(names) >= 60
