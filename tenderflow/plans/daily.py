@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderflow.functions.dates import batch_day_of
+from tenderflow.operators.skew import DEFAULT_ROWS_PER_TASK, fanout_buckets, salted_join
 from tenderflow.plans import notices as nm
 from tenderflow.schemas import CONTACT_COLUMNS, OPPORTUNITY_COLUMNS
 
@@ -39,7 +40,7 @@ def opportunities(
     notices: DataFrame,
     run_date: str | dt.date,
     null_keys_match: bool = False,
-    rows_per_task: int | None = nm.DEFAULT_ROWS_PER_TASK,
+    rows_per_task: int | None = DEFAULT_ROWS_PER_TASK,
 ) -> DataFrame:
     """Yesterday's opportunity table: 27 columns, one row per notice x primary x secondary."""
     frames = frames_for_run(notices, run_date, null_keys_match)
@@ -64,8 +65,8 @@ def join_primary(notices: DataFrame, run_date: str | dt.date) -> DataFrame:
     """Pairs of a kept notice and a valid primary mention of its group (ids only)."""
     frames = frames_for_run(notices, run_date)
     hot = nm.hot_groups(frames)
-    buckets = None if hot is None else nm.fanout_buckets(hot, nm.GROUP, "n_notices", "n_primary", "inner")
-    pairs = nm.salted_join(
+    buckets = None if hot is None else fanout_buckets(hot, nm.GROUP, "n_notices", "n_primary", "inner")
+    pairs = salted_join(
         frames.notices.select(*nm.GROUP, "_nord", "notice_id"),
         frames.primaries.select(*nm.GROUP, "_pord", "primary_notice_id", "primary_contact_pos"),
         nm.GROUP,
