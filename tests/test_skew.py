@@ -71,3 +71,19 @@ def test_heavy_hitters_are_exact(spark):
     want = {v for v, n in counts.items() if n / total >= 0.001}
     assert set(got) == want
     assert all(abs(share - counts[v] / total) < 1e-12 for v, (_, share) in got.items())
+
+
+def test_salted_sides_keep_a_fixed_partition_count(spark):
+    import contextlib
+    import io
+
+    left, right = _sides(spark)
+    buckets = fanout_buckets(_stats(left, right), ["k"], "nl", "nr", "inner", rows_per_task=50)
+    joined = salted_join(left, right, ["k"], "inner", buckets, ["l"], ["r"])
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        joined.explain()
+    plan = out.getvalue()
+    # An explicit partition count on (key, bucket) is what run-time coalescing leaves alone.
+    assert "RepartitionByExpression" in plan or "REPARTITION_BY_NUM" in plan
+    assert "_salt_i" in plan and "_salt_j" in plan
