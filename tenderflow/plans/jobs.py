@@ -424,3 +424,7 @@ def target_import_upload(spark: SparkSession, root: str) -> DataFrame:
 
 def opportunities_by_number_history(spark: SparkSession, root: str) -> DataFrame:
     return reports.opportunities_by_number_history(_notices(spark, root))
+
+
+def feed_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.feed_gap_report(_t(spark, root, "feed_pages"))

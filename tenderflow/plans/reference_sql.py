@@ -752,3 +752,24 @@ SELECT 'opportunities', count(*) FROM rows"""
 OPPORTUNITIES_BY_NUMBER_HISTORY_SQL = (
     _opportunity_batch("TRUE") + f"\nSELECT solicitationNumber, batch_day, type_rank, {_STORED.replace('solicitationNumber, ', '')} FROM ob"
 )
+
+FEED_GAP_REPORT_SQL = """
+WITH fetched AS (SELECT DISTINCT batch_day, ptype, page_no FROM feed_pages),
+batches AS (
+  SELECT batch_day, ptype, count(*) AS n_pages_fetched, max(page_no) AS last_page
+  FROM fetched GROUP BY batch_day, ptype
+),
+expected AS (
+  SELECT b.batch_day, b.ptype, CAST(g.page_no AS INTEGER) AS page_no
+  FROM batches b, LATERAL (SELECT unnest(range(0, b.last_page + 1)) AS page_no) g
+),
+missing AS (
+  SELECT e.batch_day, e.ptype, count(*) AS n_missing, min(e.page_no) AS first_missing
+  FROM expected e
+  WHERE NOT EXISTS (SELECT 1 FROM fetched f WHERE f.batch_day = e.batch_day AND f.ptype = e.ptype
+                    AND f.page_no = e.page_no)
+  GROUP BY e.batch_day, e.ptype
+)
+SELECT b.batch_day, b.ptype, b.n_pages_fetched, CAST(b.last_page AS INTEGER) AS last_page,
+       coalesce(m.n_missing, 0) AS n_missing, CAST(m.first_missing AS INTEGER) AS first_missing
+FROM batches b LEFT JOIN missing m USING (batch_day, ptype)"""

@@ -277,3 +277,33 @@ def opportunities_by_number_history(notices: DataFrame) -> DataFrame:
         F.col("_ord._rank").cast("int").alias("type_rank"),
         *[c for c in OPPORTUNITY_STORED_COLUMNS if c != "solicitationNumber"],
     )
+
+
+def feed_gap_report(pages: DataFrame) -> DataFrame:
+    """Per posting day and type: pages fetched, the last page, and the pages never fetched.
+
+    A request spans pages 0..last; a page number below the last that has no
+    fetch at all means the day's notices are incomplete. The expected page
+    numbers are generated per batch (one row per page, not per notice) and
+    anti-joined with the fetched ones, so no batch is gathered into one row.
+    """
+    fetched = pages.select("batch_day", "ptype", "page_no").distinct()
+    batches = fetched.groupBy("batch_day", "ptype").agg(
+        F.count(F.lit(1)).alias("n_pages_fetched"), F.max("page_no").alias("last_page")
+    )
+    expected = batches.select(
+        "batch_day", "ptype", F.explode(F.sequence(F.lit(0), F.col("last_page"))).alias("page_no")
+    )
+    missing = (
+        expected.join(fetched, ["batch_day", "ptype", "page_no"], "left_anti")
+        .groupBy("batch_day", "ptype")
+        .agg(F.count(F.lit(1)).alias("n_missing"), F.min("page_no").alias("first_missing"))
+    )
+    return batches.join(missing, ["batch_day", "ptype"], "left").select(
+        "batch_day",
+        "ptype",
+        F.col("n_pages_fetched").cast("long").alias("n_pages_fetched"),
+        F.col("last_page").cast("int").alias("last_page"),
+        F.coalesce(F.col("n_missing"), F.lit(0)).cast("long").alias("n_missing"),
+        F.col("first_missing").cast("int").alias("first_missing"),
+    )

@@ -66,6 +66,7 @@ CASES = {
     "cap_loss_report": sql.CAP_LOSS_REPORT_SQL,
     "previous_day": sql.PREVIOUS_DAY_SQL,
     "opportunities_by_number_history": sql.OPPORTUNITIES_BY_NUMBER_HISTORY_SQL,
+    "feed_gap_report": sql.FEED_GAP_REPORT_SQL,
 }
 
 _ducks = {}
