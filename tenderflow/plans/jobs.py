@@ -428,3 +428,7 @@ def opportunities_by_number_history(spark: SparkSession, root: str) -> DataFrame
 
 def feed_gap_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.feed_gap_report(_t(spark, root, "feed_pages"))
+
+
+def contact_spelling_changes(spark: SparkSession, root: str) -> DataFrame:
+    return reports.contact_spelling_changes(_notices(spark, root))

@@ -773,3 +773,19 @@ missing AS (
 SELECT b.batch_day, b.ptype, b.n_pages_fetched, CAST(b.last_page AS INTEGER) AS last_page,
        coalesce(m.n_missing, 0) AS n_missing, CAST(m.first_missing AS INTEGER) AS first_missing
 FROM batches b LEFT JOIN missing m USING (batch_day, ptype)"""
+
+CONTACT_SPELLING_CHANGES_SQL = (
+    _unique_contacts_ranked("TRUE", per_day=True)
+    + """,
+per_day AS (
+  SELECT lower(EmailAddress) AS email_key, batch_day, arg_max(EmailAddress, o) AS spelling
+  FROM uc GROUP BY 1, 2
+),
+lagged AS (
+  SELECT *, lag(spelling) OVER (PARTITION BY email_key ORDER BY batch_day) AS previous_spelling,
+            lag(batch_day) OVER (PARTITION BY email_key ORDER BY batch_day) AS previous_day
+  FROM per_day
+)
+SELECT email_key, batch_day, spelling, previous_spelling, previous_day
+FROM lagged WHERE previous_spelling IS NOT NULL AND spelling <> previous_spelling"""
+)

@@ -307,3 +307,27 @@ def feed_gap_report(pages: DataFrame) -> DataFrame:
         F.coalesce(F.col("n_missing"), F.lit(0)).cast("long").alias("n_missing"),
         F.col("first_missing").cast("int").alias("first_missing"),
     )
+
+
+def contact_spelling_changes(notices: DataFrame) -> DataFrame:
+    """Days on which a contact key's loaded spelling differs from its previous loaded day.
+
+    For each posting day the contact load keeps, per lower-cased address,
+    the spelling of the last kept row; this lists each change from one
+    loaded day to the next (first appearances are not changes). The window
+    per key holds one row per posting day, so its size is bounded by the
+    number of days, not by the data.
+    """
+    from pyspark.sql import Window
+
+    rows = nm.unique_contact_rows(frames_for_days(notices)).withColumn("email_key", email_key("EmailAddress"))
+    per_day = rows.groupBy("email_key", "batch_day").agg(
+        F.max(F.struct("_ord", "EmailAddress")).getField("EmailAddress").alias("spelling")
+    )
+    w = Window.partitionBy("email_key").orderBy("batch_day")
+    return (
+        per_day.withColumn("previous_spelling", F.lag("spelling").over(w))
+        .withColumn("previous_day", F.lag("batch_day").over(w))
+        .where(F.col("previous_spelling").isNotNull() & (F.col("spelling") != F.col("previous_spelling")))
+        .select("email_key", "batch_day", "spelling", "previous_spelling", "previous_day")
+    )

@@ -67,6 +67,7 @@ CASES = {
     "previous_day": sql.PREVIOUS_DAY_SQL,
     "opportunities_by_number_history": sql.OPPORTUNITIES_BY_NUMBER_HISTORY_SQL,
     "feed_gap_report": sql.FEED_GAP_REPORT_SQL,
+    "contact_spelling_changes": sql.CONTACT_SPELLING_CHANGES_SQL,
 }
 
 _ducks = {}
