@@ -87,3 +87,13 @@ def test_salted_sides_keep_a_fixed_partition_count(spark):
     # An explicit partition count on (key, bucket) is what run-time coalescing leaves alone.
     assert "RepartitionByExpression" in plan or "REPARTITION_BY_NUM" in plan
     assert "_salt_i" in plan and "_salt_j" in plan
+
+
+def test_forced_salting_keeps_real_opportunity_rows(spark, sf001):
+    from tenderflow.plans import daily
+    from tenderflow.sources.tables import read_table
+
+    notices = read_table(spark, sf001, "notices")
+    plain = sorted(map(tuple, daily.opportunities(notices, "2026-11-19", rows_per_task=None).collect()), key=repr)
+    salted = sorted(map(tuple, daily.opportunities(notices, "2026-11-19", rows_per_task=2).collect()), key=repr)
+    assert salted == plain and plain
