@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderflow.llm.decontamination import benchmark_hits
 from tenderflow.llm.near_duplicates import near_duplicates
+from tenderflow.llm.quality import quality_scores
 from tenderflow.llm.repeated_passages import remove_repeated_passages
 
 
@@ -27,3 +29,24 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words repeated passages take from each document, and a digest of the rest."""
     cleaned = remove_repeated_passages(_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document stand in benchmark passages, and of which items."""
+    found = benchmark_hits(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    n_hit = F.aggregate("benchmark.hit_words", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    names = F.array_sort(F.transform("benchmark.item_ids", lambda i: i.cast("string")))
+    return found.select(
+        "doc_id",
+        "benchmark.n_words",
+        n_hit.alias("n_hit"),
+        F.size("benchmark.item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document."""
+    scores = quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return scores.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
