@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tenderflow.llm.decontamination import benchmark_hits
 from tenderflow.llm.near_duplicates import near_duplicates
+from tenderflow.llm.neighbours import nearest_neighbours
 from tenderflow.llm.quality import quality_scores
 from tenderflow.llm.repeated_passages import remove_repeated_passages
 
@@ -50,3 +51,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of every document."""
     scores = quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
     return scores.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest embeddings of every hundredth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
