@@ -15,6 +15,7 @@ from tenderflow.llm.near_duplicates import near_duplicates
 from tenderflow.llm.neighbours import nearest_neighbours
 from tenderflow.llm.quality import quality_scores
 from tenderflow.llm.repeated_passages import remove_repeated_passages
+from tenderflow.llm.toxicity import toxicity_scores
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,3 +58,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 nearest embeddings of every hundredth one."""
     vectors = _table(spark, folder, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every document."""
+    scores = toxicity_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return scores.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))

@@ -92,16 +92,18 @@ class Words:
         self.starts = np.flatnonzero(before & ~white)
         self.ends = np.flatnonzero(after & ~white) + 1
         self.first = np.searchsorted(self.starts, offsets)
-        self.hashes = self._hash(_LOWERED if lower else _BYTES)
-
-    def _hash(self, table: np.ndarray) -> np.ndarray:
-        if not len(self.starts):
-            return np.zeros(0, np.uint64)
-        up, down = _powers(len(self.data))
-        sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(table[self.data] * up[: len(self.data)], out=sums[1:])
-        sizes = (self.ends - self.starts).astype(np.uint64)
-        return mix((sums[self.ends] - sums[self.starts]) * down[self.starts] + sizes * _STEP)
+        up, self._down = _powers(len(self.data))
+        self._sums = np.zeros(len(self.data) + 1, np.uint64)
+        np.cumsum((_LOWERED if lower else _BYTES)[self.data] * up[: len(self.data)], out=self._sums[1:])
+        self.hashes = self._hash(self.ends)
+
+    def _hash(self, ends: np.ndarray) -> np.ndarray:
+        sizes = (ends - self.starts).astype(np.uint64)
+        return mix((self._sums[ends] - self._sums[self.starts]) * self._down[self.starts] + sizes * _STEP)
+
+    def prefixes(self, size: int) -> np.ndarray:
+        """A hash of the first ``size`` bytes of each word, or of the whole of a shorter one."""
+        return self._hash(np.minimum(self.starts + size, self.ends))
 
     def windows(self, size: int, seed: int = 0) -> np.ndarray:
         """A hash of the ``size`` words from each word on, across text borders."""
