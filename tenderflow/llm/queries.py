@@ -16,6 +16,7 @@ from tenderflow.llm.neighbours import nearest_neighbours
 from tenderflow.llm.quality import quality_scores
 from tenderflow.llm.repeated_passages import remove_repeated_passages
 from tenderflow.llm.toxicity import toxicity_scores
+from tenderflow.llm.web_archives import read_packages, write_packages
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,3 +65,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity score of every document."""
     scores = toxicity_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
     return scores.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page after a round trip through packaged web archives, without its payload."""
+    records = read_packages(spark, write_packages(_table(spark, folder, "pages")))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
