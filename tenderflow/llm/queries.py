@@ -7,12 +7,15 @@ instead of texts; the operators themselves return the texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderflow.llm.decontamination import benchmark_hits
 from tenderflow.llm.near_duplicates import near_duplicates
 from tenderflow.llm.neighbours import nearest_neighbours
+from tenderflow.llm.packing import pack_documents
 from tenderflow.llm.quality import quality_scores
 from tenderflow.llm.repeated_passages import remove_repeated_passages
 from tenderflow.llm.toxicity import toxicity_scores
@@ -71,3 +74,11 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page after a round trip through packaged web archives, without its payload."""
     records = read_packages(spark, write_packages(_table(spark, folder, "pages")))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document stands in the packed sequences, with a checksum of its ids."""
+    packed = pack_documents(_table(spark, folder, "documents"), f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    return packed.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
