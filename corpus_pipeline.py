@@ -1,5 +1,67 @@
-"""Clean a document table for language-model training, stage by stage."""
+"""Clean a document table and pack it for language-model training, stage by stage.
+
+Each stage takes a session, the documents that the stage before it kept and the
+folder with the other tables. All but the last return the columns of the
+documents.
+"""
 
 from __future__ import annotations
 
-STAGES = []
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tenderflow.llm.decontamination import benchmark_hits
+from tenderflow.llm.near_duplicates import near_duplicates
+from tenderflow.llm.packing import pack_documents
+from tenderflow.llm.quality import quality_scores
+from tenderflow.llm.secrets import find_secrets, mask_secrets
+from tenderflow.llm.tables import stored
+
+MIN_QUALITY = 0.3
+
+
+def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents whose quality score is too low. Rows without an id stay."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    poor = quality_scores(docs, labels).where(f"score < {MIN_QUALITY}").select("doc_id")
+    return docs.join(poor, "doc_id", "left_anti").select(docs.columns)
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document of each near-duplicate group, and one of repeated rows."""
+    copies = near_duplicates(docs).where("not kept").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+
+
+def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents that hold a passage of a benchmark item."""
+    found = benchmark_hits(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return found.where("size(benchmark.hit_words) = 0").select(docs.columns)
+
+
+def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Replace secrets in the texts by a mark; every document stays."""
+    return mask_secrets(docs, find_secrets(docs))
+
+
+def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Fill training sequences with related documents."""
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+STAGES = [
+    ("quality", keep_good_texts),
+    ("near-duplicates", keep_one_of_each_group),
+    ("benchmark passages", drop_benchmark_passages),
+    ("secrets", hide_secrets),
+    ("packing", pack),
+]
+
+
+def run(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply all stages to the documents of a table folder; each result is stored and read back."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+    return docs

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderflow.llm.decontamination import benchmark_hits
+from tenderflow.llm.languages import page_languages
 from tenderflow.llm.near_duplicates import near_duplicates
 from tenderflow.llm.neighbours import nearest_neighbours
 from tenderflow.llm.packing import pack_documents
 from tenderflow.llm.quality import quality_scores
 from tenderflow.llm.repeated_passages import remove_repeated_passages
+from tenderflow.llm.secrets import find_secrets
 from tenderflow.llm.toxicity import toxicity_scores
 from tenderflow.llm.web_archives import read_packages, write_packages
 
@@ -82,3 +84,14 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return packed.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def languages_of_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every page, learned from the documents with a known one."""
+    return page_languages(_table(spark, folder, "pages"), _table(spark, folder, "documents"))
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every key-like string of every document and whether it is a secret, by digest."""
+    found = find_secrets(_table(spark, folder, "documents"))
+    return found.select("doc_id", "place", F.length("value").alias("length"), F.sha2("value", 256).alias("sha256"), "score", "is_secret")
