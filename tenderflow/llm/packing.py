@@ -9,9 +9,11 @@ The last neighbour is cut to fit, and its rest stays in the index.
 from __future__ import annotations
 
 import os
+import re
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +27,13 @@ from tenderflow.llm.tables import stored
 SEQUENCE_TOKENS = 4096
 END_ID = 2
 SHARD_TOKENS = 1 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 K1, B = 1.2, 0.75
 PACKED = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else 32 if c == 10 else c for c in range(256))
+# Tokenizers of this kind always part a letter from the signs after it.
+_SIGNS_AFTER_LETTER = re.compile(rb"(.*[a-z])([!-&(-/:-@\[-`{-~]+)", re.S)
 
 
 class _Encoder(dict):
@@ -45,7 +49,8 @@ class _Encoder(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) > CACHED_WORDS:
             self.clear()
-        self[word] = ids = self.whole(word.decode())
+        ends = _SIGNS_AFTER_LETTER.fullmatch(word)
+        self[word] = ids = self[ends[1]] + self[ends[2]] if ends else self.whole(word.decode())
         return ids
 
     def whole(self, text: str) -> bytes:
@@ -57,9 +62,16 @@ class _Encoder(dict):
         return b"".join(map(self.__getitem__, text.encode().translate(_LOWER).split(b" ")))
 
 
-@lru_cache(maxsize=1)
 def _encoder(definition: str) -> _Encoder:
-    return _Encoder(definition)
+    """The encoder of this worker process.
+
+    Code reaches the workers by value, so globals of this module last for one
+    task only. The worker's module table keeps the known words for later tasks.
+    """
+    kept = sys.modules.setdefault("tenderflow_encoders", ModuleType("tenderflow_encoders"))
+    if getattr(kept, "definition", None) != definition:
+        kept.definition, kept.encoder = definition, _Encoder(definition)
+    return kept.encoder
 
 
 def _tokenize(definition) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
