@@ -17,8 +17,17 @@ from tenderflow.functions.text import has_at_sign
 from tenderflow.schemas import REQUESTED_PTYPES
 
 
-def posted_window(start: str | dt.date, end: str | dt.date, day_col: str = "batch_day") -> Column:
-    return F.col(day_col).between(F.lit(as_date(start)), F.lit(as_date(end)))
+def posted_window(
+    start: str | dt.date | None, end: str | dt.date | None, day_col: str = "batch_day"
+) -> Column:
+    """Whether the posting day lies in the window; a missing bound leaves that side open."""
+    inside = F.lit(True)
+    if start is not None:
+        inside = F.col(day_col) >= F.lit(as_date(start))
+    if end is not None:
+        before = F.col(day_col) <= F.lit(as_date(end))
+        inside = before if start is None else inside & before
+    return inside
 
 
 def filter_posted_window(
@@ -53,7 +62,7 @@ def kept_notice(
     """The predicate of a run: posting window (optional), requested type, active."""
     cond = F.col("ptype").isin(list(ptypes)) & is_active()
     if start is not None or end is not None:
-        cond = cond & posted_window(start or end, end or start)
+        cond = cond & posted_window(start, end)
     return cond
 
 

@@ -4,35 +4,26 @@ A join on a key shared by ``n`` rows on one side and ``m`` on the other emits
 ``n * m`` rows for that key. Adaptive execution splits shuffle partitions whose
 *input* is large, but a fan-out key can be tiny on input and enormous on
 output (a placeholder solicitation number listed by thousands of notices), so
-it is invisible to run-time skew detection. ``salted_join`` plans for the
-output instead: from per-key row counts it picks, for each hot key, how many
-buckets to cut each side into, so that no task emits more than
-``rows_per_task`` rows. Each left row goes to one bucket row-wise and is
-copied across the right side's buckets, and vice versa, so every pair still
-meets exactly once.
-
-The table of hot keys is the only broadcast: it is limited to ``max_keys``
-rows, the hottest first, so its size does not grow with the data. Keys beyond
-that limit are still joined exactly, just without splitting.
-
-``heavy_hitters`` finds the most frequent values of a column with mergeable
-Misra-Gries summaries computed per partition and then counts the candidates
-exactly, so its answer has no false positives and no estimation error.
+it is invisible to run-time skew detection; nor does it split a join with an
+aggregate. ``salted_join`` plans for the output instead: from per-key row
+counts it picks how many buckets to cut each side of a hot key into, so that no
+bucket emits more than ``rows_per_task`` rows. Each left row goes to one bucket
+row-wise and is copied across the right side's buckets, and vice versa, so
+every pair still meets exactly once.
+
+The buckets of the hot keys are part of the plan: nothing is collected, and
+every size of input runs the same plan.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 DEFAULT_ROWS_PER_TASK = 1_000_000
-DEFAULT_MAX_KEYS = 10_000
-DEFAULT_MAX_BUCKETS = 4096
 
 _SA, _SB, _SI, _SJ = "_salt_a", "_salt_b", "_salt_i", "_salt_j"
 
@@ -44,8 +35,6 @@ def fanout_buckets(
     right_count: str,
     how: str = "inner",
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-    max_keys: int = DEFAULT_MAX_KEYS,
-    max_buckets: int = DEFAULT_MAX_BUCKETS,
 ) -> DataFrame:
     """Bucket counts ``(_salt_a, _salt_b)`` for the keys whose join output is hot.
 
@@ -58,16 +47,10 @@ def fanout_buckets(
     out = nl * (F.greatest(nr, F.lit(1)) if how == "left" else nr)
     limit = F.lit(rows_per_task)
     side = max(1, math.isqrt(rows_per_task))
-    hot = (
-        stats.where(out > limit)
-        .select(*keys, nl.alias("_nl"), nr.alias("_nr"), out.alias("_out"))
-        .orderBy(F.col("_out").desc())
-        .limit(max_keys)
-    )
-    cap = F.lit(max_buckets)
+    hot = stats.where(out > limit).select(*keys, nl.alias("_nl"), nr.alias("_nr"), out.alias("_out"))
     by_output = F.ceil(F.col("_out") / limit)
     if how == "left":
-        a = F.least(by_output, F.col("_nl"), cap)
+        a = F.least(by_output, F.col("_nl"))
         b = F.lit(1)
     elif how == "inner":
         small_r = F.col("_nr") <= side
@@ -82,7 +65,6 @@ def fanout_buckets(
             .when(small_l, F.least(by_output, F.col("_nr")))
             .otherwise(F.ceil(F.col("_nr") / F.lit(side)))
         )
-        a, b = F.least(a, cap), F.least(b, cap)
     else:
         raise ValueError(f"unsupported join type for salting: {how}")
     return hot.select(
@@ -107,30 +89,24 @@ def salted_join(
     their hash picks the row's bucket, so a retried task re-creates exactly
     the same split. Without ``buckets`` this is a plain join.
 
-    Both sides are hash-partitioned on the key and bucket into a fixed number
-    of partitions (at least twice the bucket count). Adaptive execution would
-    otherwise coalesce the shuffle, because the join's *input* is small, and
-    put the buckets of a hot key back into one task.
+    Both sides are hash-partitioned on the key and bucket into the session's
+    number of partitions. Adaptive execution would otherwise coalesce the
+    shuffle, because the join's *input* is small, and put all buckets of a hot
+    key back into one task.
     """
     if buckets is None:
         return left.join(right, list(on), how)
-    total = buckets.select(F.sum(F.col(_SA) * F.col(_SB))).first()[0] or 1
-    try:
-        default_parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    except (TypeError, ValueError):
-        default_parts = 200
-    parts = max(default_parts, 2 * int(total))
-    hot = F.broadcast(buckets)
+    parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sa = F.coalesce(F.col(_SA), F.lit(1))
     sb = F.coalesce(F.col(_SB), F.lit(1))
     lhs = (
-        left.join(hot, list(on), "left")
+        left.join(buckets, list(on), "left")
         .withColumn(_SI, F.pmod(F.xxhash64(*[F.col(c) for c in left_id]), sa.cast("long")).cast("int"))
         .withColumn(_SJ, F.explode(F.sequence(F.lit(0), sb - 1)))
         .drop(_SA, _SB)
     )
     rhs = (
-        right.join(hot, list(on), "left")
+        right.join(buckets, list(on), "left")
         .withColumn(_SJ, F.pmod(F.xxhash64(*[F.col(c) for c in right_id]), sb.cast("long")).cast("int"))
         .withColumn(_SI, F.explode(F.sequence(F.lit(0), sa - 1)))
         .drop(_SA, _SB)
@@ -141,72 +117,14 @@ def salted_join(
     return lhs.join(rhs, keys, how).drop(_SI, _SJ)
 
 
-def _misra_gries(counts: pd.Series, capacity: int) -> pd.Series:
-    """Shrink a value->count summary to at most ``capacity`` entries.
-
-    Subtracting the (capacity+1)-th largest count from every counter and
-    dropping the non-positive ones keeps the Misra-Gries guarantee: any value
-    whose true count exceeds total / (capacity + 1) survives.
-    """
-    if len(counts) <= capacity:
-        return counts
-    ordered = counts.sort_values(ascending=False, kind="stable")
-    cut = ordered.iloc[capacity]
-    kept = ordered.iloc[:capacity] - cut
-    return kept[kept > 0]
-
-
-def _summaries(column: str, capacity: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            vals = pdf[column].dropna()
-            if vals.empty:
-                continue
-            summary = summary.add(vals.value_counts(), fill_value=0).astype("int64")
-            summary = _misra_gries(summary, capacity)
-        if len(summary):
-            yield pd.DataFrame({"value": summary.index.astype(str), "weight": summary.values.astype("int64")})
-
-    return run
-
-
-def heavy_hitters(
-    df: DataFrame, column: str, min_share: float, capacity: int | None = None
-) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, min_share: float) -> DataFrame:
     """Values of ``column`` whose share of the non-null rows is at least ``min_share``.
 
-    Returns ``(value, n, share)``. Each partition keeps a Misra-Gries summary
-    with ``capacity`` counters (default ``2 / min_share``), which retains
-    every value above ``1 / (capacity + 1)`` of that partition; merged
-    summaries keep that guarantee for the whole input. The candidates (at most
-    ``capacity`` per partition, then reduced to ``capacity`` overall) are
-    broadcast and counted exactly in a second scan, so shares are exact.
+    Returns ``(value, n, share)``, counted exactly.
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must lie in (0, 1]")
-    capacity = capacity or max(16, int(math.ceil(2 / min_share)))
-    vals = df.select(F.col(column).cast("string").alias(column))
-    schema = T.StructType(
-        [T.StructField("value", T.StringType()), T.StructField("weight", T.LongType())]
-    )
-    candidates = (
-        vals.mapInPandas(_summaries(column, capacity), schema)
-        .groupBy("value")
-        .agg(F.sum("weight").alias("weight"))
-        .orderBy(F.col("weight").desc(), F.col("value"))
-        .limit(capacity)
-        .select(F.col("value").alias("_candidate"))
-    )
-    tagged = vals.where(F.col(column).isNotNull()).join(
-        F.broadcast(candidates), F.col(column) == F.col("_candidate"), "left"
-    )
-    counted = tagged.groupBy("_candidate").agg(F.count(F.lit(1)).alias("n"))
-    # ``counted`` has at most capacity + 1 rows, so one window over it is cheap.
-    total = F.sum("n").over(Window.partitionBy())
-    return (
-        counted.withColumn("share", F.col("n") / total)
-        .where(F.col("_candidate").isNotNull() & (F.col("share") >= F.lit(min_share)))
-        .select(F.col("_candidate").alias("value"), "n", "share")
-    )
-
+    values = df.select(F.col(column).cast("string").alias("value")).where("value is not null")
+    total = values.agg(F.count(F.lit(1))).scalar()
+    counts = values.groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    return counts.withColumn("share", F.col("n") / total).where(F.col("share") >= F.lit(min_share))

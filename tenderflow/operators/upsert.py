@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderflow.functions.text import email_key
+from tenderflow.operators.skew import fanout_buckets, salted_join
 from tenderflow.schemas import (
     CONTACT_COLUMNS,
     OPPORTUNITY_STORED_COLUMNS,
@@ -179,4 +180,10 @@ def link_to_contacts(opportunities: DataFrame, contacts: DataFrame) -> DataFrame
         .groupBy(email_key("EmailAddress").alias(KEY))
         .agg(F.min("EmailAddress").alias("linked_email"))
     )
-    return opportunities.withColumn(KEY, email_key("primary_email")).join(by_key, KEY, "left").drop(KEY)
+    # Rows without an e-mail get keys of their own that match nothing, and those of
+    # a busy mailbox are split, so that neither meet in one task.
+    alone = F.concat(F.lit("\n"), F.xxhash64(*opportunities.columns).cast("string"))
+    keyed = opportunities.withColumn(KEY, F.coalesce(email_key("primary_email"), alone))
+    counts = keyed.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
+    buckets = fanout_buckets(counts, [KEY], "_n", "_one", "left")
+    return salted_join(keyed, by_key, [KEY], "left", buckets, opportunities.columns, [KEY]).drop(KEY)

@@ -64,8 +64,7 @@ def dedup_first(notices: DataFrame, run_date: str | dt.date) -> DataFrame:
 def join_primary(notices: DataFrame, run_date: str | dt.date) -> DataFrame:
     """Pairs of a kept notice and a valid primary mention of its group (ids only)."""
     frames = frames_for_run(notices, run_date)
-    hot = nm.hot_groups(frames)
-    buckets = None if hot is None else fanout_buckets(hot, nm.GROUP, "n_notices", "n_primary", "inner")
+    buckets = fanout_buckets(frames.stats, nm.GROUP, "n_notices", "n_primary", "inner")
     pairs = salted_join(
         frames.notices.select(*nm.GROUP, "_nord", "notice_id"),
         frames.primaries.select(*nm.GROUP, "_pord", "primary_notice_id", "primary_contact_pos"),

@@ -402,26 +402,6 @@ def feed_page_validation(spark: SparkSession, root: str) -> DataFrame:
     return verdicts
 
 
-def feed_connector_scan(spark: SparkSession, root: str) -> DataFrame:
-    """The feed read through the paged connector, for every landed posting day."""
-    from tenderflow.sources.connector import read_feed
-    from tenderflow.sources.tables import table_path
-
-    days = [r.batch_day for r in _notices(spark, root).select("batch_day").distinct().collect()]
-    return read_feed(spark, sorted(days), table_path(root, "notices"))
-
-
-def target_import_upload(spark: SparkSession, root: str) -> DataFrame:
-    """Send the day's contacts, then its opportunities, to the import drop zone."""
-    from tenderflow.sources.target import FolderEndpoint, upload
-
-    frames = _day_frames(spark, root)
-    contacts = nm.unique_contact_rows(frames).select(*CONTACT_COLUMNS)
-    opps = nm.opportunity_table(nm.opportunity_rows(frames))
-    endpoint = FolderEndpoint(spark, fresh_folder(spark, "target-import"))
-    return upload(contacts, opps, endpoint, BATCH_SIZE)
-
-
 def opportunities_by_number_history(spark: SparkSession, root: str) -> DataFrame:
     return reports.opportunities_by_number_history(_notices(spark, root))
 

@@ -34,7 +34,6 @@ from tenderflow.functions.text import first_name, has_at_sign, is_role, last_nam
 from tenderflow.operators.filters import kept_notice
 from tenderflow.operators.reshape import type_rank
 from tenderflow.operators.skew import (
-    DEFAULT_MAX_KEYS,
     DEFAULT_ROWS_PER_TASK,
     fanout_buckets,
     salted_join,
@@ -156,42 +155,22 @@ def group_number(key_null: str = "_key_null", key: str = "_key") -> Column:
 # --------------------------------------------------------------------------
 
 
-def hot_groups(
-    frames: NoticeFrames,
-    rows_per_task: int | None = DEFAULT_ROWS_PER_TASK,
-    max_keys: int = DEFAULT_MAX_KEYS,
-) -> DataFrame | None:
-    """The groups whose joins would emit more than ``rows_per_task`` rows, or None.
+def contact_combos(frames: NoticeFrames, rows_per_task: int | None = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """Every (primary, secondary-or-none) pair of each group.
 
-    Decided once on the driver from the per-group counts: at most
-    ``max_keys`` rows (the hottest) are collected, so the table that is later
-    broadcast has a fixed size bound. With no hot group the joins stay plain.
+    A group without secondaries gets one row of nulls in their place, so one
+    inner join serves all groups and may split either side.
     """
-    if not rows_per_task:
-        return None
-    limit = F.lit(rows_per_task)
-    hot = (
-        frames.stats.where((F.col("n_rows") > limit) | (F.col("n_combos") > limit))
-        .orderBy(F.col("n_rows").desc())
-        .limit(max_keys)
-        .collect()
-    )
-    if not hot:
-        return None
-    return frames.stats.sparkSession.createDataFrame(hot, frames.stats.schema)
-
-
-def contact_combos(
-    frames: NoticeFrames, hot: DataFrame | None, rows_per_task: int = DEFAULT_ROWS_PER_TASK
-) -> DataFrame:
-    """Every (primary, secondary-or-none) pair of each group."""
-    buckets = (
-        None
-        if hot is None
-        else fanout_buckets(hot, GROUP, "n_primary", "n_secondary", "left", rows_per_task)
-    )
+    counts = frames.stats.withColumn("n_secondary", F.greatest("n_secondary", F.lit(1)))
+    none = frames.stats.where("n_secondary = 0").select(*GROUP)
     return salted_join(
-        frames.primaries, frames.secondaries, GROUP, "left", buckets, ["_pord"], ["_sord"]
+        frames.primaries,
+        frames.secondaries.unionByName(none, allowMissingColumns=True),
+        GROUP,
+        "inner",
+        fanout_buckets(counts, GROUP, "n_primary", "n_secondary", "inner", rows_per_task) if rows_per_task else None,
+        ["_pord"],
+        ["_sord"],
     )
 
 
@@ -202,12 +181,9 @@ def opportunity_rows(frames: NoticeFrames, rows_per_task: int | None = DEFAULT_R
     wide notice payload is shuffled once and never multiplied before the last
     join. Hot groups are split by predicted output size.
     """
-    hot = hot_groups(frames, rows_per_task)
-    combos = contact_combos(frames, hot, rows_per_task or DEFAULT_ROWS_PER_TASK)
+    combos = contact_combos(frames, rows_per_task)
     buckets = (
-        None
-        if hot is None
-        else fanout_buckets(hot, GROUP, "n_notices", "n_combos", "inner", rows_per_task)
+        fanout_buckets(frames.stats, GROUP, "n_notices", "n_combos", "inner", rows_per_task) if rows_per_task else None
     )
     rows = salted_join(frames.notices, combos, GROUP, "inner", buckets, ["_nord"], ["_pord", "_sord"])
     return rows.withColumn("_rank", type_rank("ptype"))
@@ -249,7 +225,10 @@ def primary_candidates(frames: NoticeFrames, payload=_WHOLE_NOTICE) -> DataFrame
     candidate for "first row of an address" with no fan-out.
     """
     first = _first_notice(frames, F.min, payload)
-    return frames.primaries.join(first, list(GROUP), "inner").withColumn("_rank", type_rank("ptype"))
+    # The contacts of a very common number meet its first notice in several tasks.
+    buckets = fanout_buckets(frames.stats.withColumn("_one", F.lit(1)), GROUP, "n_primary", "_one")
+    rows = salted_join(frames.primaries, first, GROUP, "inner", buckets, ["_pord"], GROUP)
+    return rows.withColumn("_rank", type_rank("ptype"))
 
 
 def _first_secondary(frames: NoticeFrames) -> DataFrame:

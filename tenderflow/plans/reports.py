@@ -283,21 +283,22 @@ def feed_gap_report(pages: DataFrame) -> DataFrame:
     """Per posting day and type: pages fetched, the last page, and the pages never fetched.
 
     A request spans pages 0..last; a page number below the last that has no
-    fetch at all means the day's notices are incomplete. The expected page
-    numbers are generated per batch (one row per page, not per notice) and
-    anti-joined with the fetched ones, so no batch is gathered into one row.
+    fetch at all means the day's notices are incomplete. The first of them is 0
+    or follows a fetched page, so no range of page numbers is ever built.
     """
-    fetched = pages.select("batch_day", "ptype", "page_no").distinct()
+    slot = ["batch_day", "ptype", "page_no"]
+    fetched = pages.select(*slot).where("page_no >= 0").distinct()
     batches = fetched.groupBy("batch_day", "ptype").agg(
         F.count(F.lit(1)).alias("n_pages_fetched"), F.max("page_no").alias("last_page")
     )
-    expected = batches.select(
-        "batch_day", "ptype", F.explode(F.sequence(F.lit(0), F.col("last_page"))).alias("page_no")
-    )
+    starts = fetched.select("batch_day", "ptype", F.lit(0).alias("page_no")).distinct()
+    after = fetched.select("batch_day", "ptype", (F.col("page_no") + 1).alias("page_no"))
+    first = after.union(starts).join(fetched, slot, "left_anti").groupBy("batch_day", "ptype")
     missing = (
-        expected.join(fetched, ["batch_day", "ptype", "page_no"], "left_anti")
-        .groupBy("batch_day", "ptype")
-        .agg(F.count(F.lit(1)).alias("n_missing"), F.min("page_no").alias("first_missing"))
+        first.agg(F.min("page_no").alias("first_missing"))
+        .join(batches, ["batch_day", "ptype"])
+        .select("batch_day", "ptype", "first_missing", F.expr("last_page + 1 - n_pages_fetched").alias("n_missing"))
+        .where("n_missing > 0")
     )
     return batches.join(missing, ["batch_day", "ptype"], "left").select(
         "batch_day",

@@ -31,12 +31,24 @@ _DATA_AS_TEXT = T.StructType(
     [T.StructField("opportunitiesData", T.ArrayType(T.StringType(), True), True)]
 )
 
+# Contacts stay text at first, so that one bad contact does not void the others.
+_FEED_NOTICE = FEED_RESPONSE["opportunitiesData"].dataType.elementType
+_CONTACT = _FEED_NOTICE["pointOfContact"].dataType.elementType
+_NOTICE_AS_TEXT = T.StructType(
+    [
+        T.StructField(f.name, T.ArrayType(T.StringType())) if f.name == "pointOfContact" else f
+        for f in _FEED_NOTICE
+    ]
+)
+
 
 def page_verdict(status: Column | str = "status", body: Column | str = "body") -> Column:
     """Classify a response: error_status, malformed, no_data, empty or ok."""
     status = F.col(status) if isinstance(status, str) else status
     body = F.col(body) if isinstance(body, str) else body
-    is_object = F.json_object_keys(body).isNotNull()
+    # As the only element of an array, a body with text after its object counts as broken.
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    is_object = F.json_object_keys(body).isNotNull() & F.coalesce(alone, F.lit(False))
     n = F.size(F.from_json(body, _DATA_AS_TEXT).getField("opportunitiesData"))
     return (
         F.when(status.isNull() | (status != 200), F.lit("error_status"))
@@ -71,7 +83,7 @@ def notice_feed_scan(
     """
     cond = F.col("ptype").isin(list(ptypes))
     if start is not None or end is not None:
-        cond = cond & posted_window(start or end, end or start)
+        cond = cond & posted_window(start, end)
     latest = (
         pages.where(cond)
         .groupBy(*SLOT)
@@ -136,8 +148,10 @@ def response_unnest(used: DataFrame) -> DataFrame:
     """Decode used responses into one nested notice per array element.
 
     ``page_pos`` is the element's 0-based index. Keys are read by exact name;
-    absent keys and JSON nulls read as null, unknown keys are dropped. Any bad
-    used response fails the job when the result is evaluated.
+    absent keys and JSON nulls read as null, unknown keys are dropped. Notices and
+    contacts are decoded one by one: an element that is not an object gives a
+    row (or a contact) of nulls and leaves its neighbours alone. Any bad used
+    response fails the job when the result is evaluated.
     """
     verdict = page_verdict()
     message = F.concat(
@@ -147,15 +161,18 @@ def response_unnest(used: DataFrame) -> DataFrame:
         verdict,
     )
     checked = used.where(require(verdict.isin(*USABLE_VERDICTS), message))
-    decoded = checked.select(
-        *SLOT, F.from_json("body", FEED_RESPONSE).getField("opportunitiesData").alias("_data")
+    elements = checked.select(
+        *SLOT, F.posexplode(F.from_json("body", _DATA_AS_TEXT).getField("opportunitiesData")).alias("page_pos", "_text")
     )
-    exploded = decoded.select(*SLOT, F.posexplode("_data").alias("page_pos", "_n"))
-    notice_fields = [f.name for f in FEED_RESPONSE["opportunitiesData"].dataType.elementType.fields]
-    return exploded.select(
+    contacts = F.transform("_n.pointOfContact", lambda c: F.from_json(c, _CONTACT))
+    decoded = elements.withColumn("_n", F.from_json("_text", _NOTICE_AS_TEXT))
+    return decoded.select(
         *SLOT,
         F.col("page_pos").cast("int").alias("page_pos"),
-        *[F.col("_n").getField(f).alias(f) for f in notice_fields],
+        *[
+            contacts.alias(f.name) if f.name == "pointOfContact" else F.col("_n").getField(f.name).alias(f.name)
+            for f in _NOTICE_AS_TEXT
+        ],
     )
 
 

@@ -45,20 +45,16 @@ class SeenRows:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    # Files per posting day and epoch: enough to keep a heavy day off one
-    # task, few enough that reloads do not drown in small files.
-    FILES_PER_DAY = 4
-
     def record(self, batch: DataFrame, epoch: int) -> None:
         """Keep a micro-batch's rows under ``batch_day=<d>/epoch=<id>``.
 
         Dynamic partition overwrite replaces exactly the (day, epoch) folders
         this batch writes, so replaying an epoch leaves one copy of its rows.
+        Rebalancing gives small days one task each and splits heavy ones.
         """
-        bucket = F.pmod(F.xxhash64("notice_id", "page_no", "page_pos"), F.lit(self.FILES_PER_DAY))
         (
             batch.withColumn("epoch", F.lit(epoch).cast("long"))
-            .repartition(F.col("batch_day"), bucket)
+            .hint("rebalance", F.col("batch_day"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_day", "epoch")

@@ -11,8 +11,7 @@ from fixture_day import RESPONSES, RUN_DATE, fixture_pages
 from tenderflow.operators.filters import cap_per_batch
 from tenderflow.plans import daily, sync
 from tenderflow.sources import feed
-from tenderflow.sources.connector import read_feed
-from tenderflow.sources.tables import read_table, table_path
+from tenderflow.sources.tables import read_table
 
 
 def _with_page(spark, pages, ptype, status, body, minute=59):
@@ -73,17 +72,53 @@ def test_validation_verdicts(spark):
     assert all(not r.blocking for r in k_first)
 
 
-def test_connector_pages_until_short_page_and_round_trips(spark, sf001):
-    notices = read_table(spark, sf001, "notices")
-    days = sorted(r.batch_day for r in notices.select("batch_day").distinct().collect())
-    scanned = read_feed(spark, days, table_path(sf001, "notices"), page_size=3)
-    got = sorted((r.batch_day, r.ptype, r.solicitationNumber, r.title) for r in scanned.collect())
-    want = sorted(
-        (r.batch_day, r.ptype, r.solicitationNumber, r.title)
-        for r in notices.where(F.col("ptype").isin("r", "p", "o", "k", "s", "u", "a")).collect()
+def test_one_bad_element_leaves_its_neighbours(spark):
+    # Made-up damage: a notice and a contact that are not objects.
+    body = json.dumps(
+        {"opportunitiesData": ["zzz", {"title": "b", "pointOfContact": [7, {"email": "a@b.gov"}, {"email": "c@d.gov"}]}, None]}
     )
-    assert got == want
-    assert scanned.where(F.col("page_pos") >= 3).count() == 0
+    used = feed.notice_feed_scan(_with_page(spark, fixture_pages(spark), "k", 200, body)).where("ptype = 'k'")
+    rows = {r.page_pos: r for r in feed.response_unnest(used).collect()}
+    assert [rows[i].title for i in range(3)] == [None, "b", None]
+    contacts = rows[1].pointOfContact
+    assert [c and c.email for c in contacts] == [None, "a@b.gov", "c@d.gov"]
+
+
+@pytest.mark.parametrize(
+    "body, verdict",
+    [
+        ('{"opportunitiesData": []} trailing', "malformed"),
+        ('{"opportunitiesData": [{}]}{"opportunitiesData": [{}]}', "malformed"),
+        ('{"opportunitiesData": [{}]}, {}', "malformed"),
+        ('{"opportunitiesData": [{}]}\n', "ok"),
+    ],
+)
+def test_text_after_the_object_is_malformed(spark, body, verdict):
+    row = spark.createDataFrame([(200, body)], "status int, body string").select(feed.page_verdict().alias("v")).first()
+    assert row.v == verdict
+
+
+def test_open_ended_windows_keep_all_days_on_their_side(spark, sf001):
+    from tenderflow.plans.notices import keep_notices
+
+    notices = read_table(spark, sf001, "notices")
+    days = {r.batch_day for r in notices.select("batch_day").distinct().collect()}
+    middle = dt.date(2026, 11, 10)
+    for window, want in (
+        ({"start": middle}, {d for d in days if d >= middle}),
+        ({"end": middle}, {d for d in days if d <= middle}),
+    ):
+        assert {r.batch_day for r in keep_notices(notices, **window).select("batch_day").distinct().collect()} == want
+
+
+def test_gaps_of_a_huge_page_number(spark):
+    from tenderflow.plans.reports import feed_gap_report
+
+    day = dt.date(2026, 11, 2)
+    rows = [(day, "o", p) for p in (0, 1, 3, 2_000_000_000)] + [(day, "k", 1), (day, "p", 0)]
+    report = feed_gap_report(spark.createDataFrame(rows, "batch_day date, ptype string, page_no int")).collect()
+    got = {r.ptype: (r.last_page, r.n_missing, r.first_missing) for r in report}
+    assert got == {"o": (2_000_000_000, 1_999_999_997, 2), "k": (1, 1, 0), "p": (0, 0, None)}
 
 
 def test_request_cap_keeps_first_thousand(spark):

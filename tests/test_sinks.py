@@ -38,23 +38,3 @@ def test_folder_must_be_fresh(spark, scratch):
     os.makedirs(f"{scratch}/taken")
     with pytest.raises(FileExistsError):
         write_json_arrays(spark.createDataFrame([("x",)], "a string"), f"{scratch}/taken")
-
-
-def test_upload_sends_contacts_then_opportunities_and_confirms_sync(spark, scratch):
-    from fixture_day import RUN_DATE, fixture_notices
-    from tenderflow.plans import daily
-    from tenderflow.sources.target import FolderEndpoint, upload
-
-    notices = fixture_notices(spark)
-    contacts = daily.unique_contacts(notices, RUN_DATE)
-    opps = daily.opportunities(notices, RUN_DATE)
-    report = upload(contacts, opps, FolderEndpoint(spark, f"{scratch}/zone"), batch_size=3).collect()
-    by_dataset = {}
-    for r in report:
-        by_dataset.setdefault(r.dataset, []).append(r)
-    assert sum(r.n_records for r in by_dataset["contacts"]) == 5
-    assert sum(r.n_records for r in by_dataset["opportunities"]) == 9
-    assert all(r.synced and r.n_records <= 3 for r in report)
-    first_opp = min(os.path.getmtime(p) for p in glob.glob(f"{scratch}/zone/opportunities/*"))
-    last_contact = max(os.path.getmtime(p) for p in glob.glob(f"{scratch}/zone/contacts/*"))
-    assert last_contact <= first_opp

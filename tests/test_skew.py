@@ -52,10 +52,11 @@ def test_left_salted_join_keeps_unmatched_rows_once(spark):
     assert salted.where(F.col("k") == "nobody").count() == 1
 
 
-def test_bucket_table_is_bounded(spark):
+def test_every_hot_key_is_split(spark):
     left, right = _sides(spark)
-    buckets = fanout_buckets(_stats(left, right), ["k"], "nl", "nr", "inner", rows_per_task=1, max_keys=3)
-    assert buckets.count() == 3
+    stats = _stats(left, right)
+    buckets = fanout_buckets(stats, ["k"], "nl", "nr", "inner", rows_per_task=1)
+    assert buckets.count() == stats.where("nl * nr > 1").count()
 
 
 def test_heavy_hitters_are_exact(spark):
@@ -97,3 +98,13 @@ def test_forced_salting_keeps_real_opportunity_rows(spark, sf001):
     plain = sorted(map(tuple, daily.opportunities(notices, "2026-11-19", rows_per_task=None).collect()), key=repr)
     salted = sorted(map(tuple, daily.opportunities(notices, "2026-11-19", rows_per_task=2).collect()), key=repr)
     assert salted == plain and plain
+
+
+def test_links_keep_rows_without_an_address_and_of_a_busy_one(spark):
+    from tenderflow.operators.upsert import link_to_contacts
+
+    rows = [(f"n{i}", "Busy@x.gov" if i % 2 else None) for i in range(60)] + [("last", "nobody@x.gov")]
+    opportunities = spark.createDataFrame(rows, "solicitationNumber string, primary_email string")
+    contacts = spark.createDataFrame([("busy@X.gov",), ("BUSY@x.gov",), (None,)], "EmailAddress string")
+    linked = {r.solicitationNumber: r.linked_email for r in link_to_contacts(opportunities, contacts).collect()}
+    assert linked == {n: "BUSY@x.gov" if e and e.startswith("Busy") else None for n, e in rows}
