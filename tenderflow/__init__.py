@@ -12,7 +12,6 @@ from pyspark import cloudpickle
 
 __version__ = "0.1.0"
 
-# The few pieces that run in Python workers (heavy-hitter summaries, the JSON
-# array writer, the feed reader) are shipped with the task by value, so
+# Code that runs in Python workers is shipped with the task by value, so
 # executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
