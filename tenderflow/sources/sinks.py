@@ -1,147 +1,62 @@
 """Bulk-upload sinks: JSON array files of bounded size.
 
-A bulk import endpoint takes a JSON array of records. The sink writes each
-Spark partition's rows as consecutive arrays of at most ``batch_size``
-records. Records are serialised by Spark (``to_json`` with nulls kept), so
-the Python writer only joins ready-made texts.
-
-Writes follow a commit protocol: every task attempt writes into its own
-staging folder and reports its files; the driver's commit moves the files of
-successful tasks into the output folder and records a manifest. A failed or
-retried attempt leaves nothing behind in the output folder, and any failed
-task fails the job.
+A bulk import endpoint takes a JSON array of records. Spark serialises the
+records (``to_json`` with nulls kept), a short Python step joins them into
+arrays, and Spark's text writer writes one array per file. Spark also commits
+the files, so a failed or retried task leaves none behind, on any storage.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
-from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tenderflow.functions.records import json_record
 
-FORMAT = "tenderflow_json_arrays"
-_MANIFEST_SCHEMA = T.StructType(
-    [T.StructField("file_name", T.StringType()), T.StructField("n_records", T.IntegerType())]
-)
-
-
-def _fs_and_path(uri: str):
-    from pyarrow import fs
-
-    return fs.FileSystem.from_uri(uri)
-
-
-@dataclass
-class _Written(WriterCommitMessage):
-    staging: str
-    files: list[tuple[str, int]]
-
-
-class _ArrayWriter(DataSourceArrowWriter):
-    def __init__(self, options: dict[str, str]):
-        self.path = options["path"].rstrip("/")
-        self.manifest = options["manifest"].rstrip("/")
-        self.batch_size = int(options.get("batch_size", "1000"))
-        if self.batch_size < 1:
-            raise ValueError("batch_size must be at least 1")
-
-    def write(self, iterator: Iterator) -> _Written:
-        from pyspark import TaskContext
 
-        ctx = TaskContext.get()
-        part = ctx.partitionId() if ctx else 0
-        attempt = f"{part:05d}-{uuid.uuid4().hex[:12]}"
-        filesystem, base = _fs_and_path(f"{self.path}/_staging/{attempt}")
-        filesystem.create_dir(base, recursive=True)
-        files: list[tuple[str, int]] = []
-        chunk: list[str] = []
+def _joined(batch_size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Join the records of each partition into arrays of at most ``batch_size``."""
 
-        def flush() -> None:
-            name = f"part-{attempt}-{len(files):05d}.json"
-            with filesystem.open_output_stream(f"{base}/{name}") as out:
-                out.write(("[" + ",".join(chunk) + "]").encode("utf-8"))
-            files.append((name, len(chunk)))
-            chunk.clear()
+    def array(records: list[str]) -> pa.RecordBatch:
+        text, size = "[" + ",".join(records) + "]", len(records)
+        return pa.RecordBatch.from_arrays([pa.array([text]), pa.array([size], pa.int32())], ["value", "records"])
 
-        for batch in iterator:
-            for text in batch.column(0).to_pylist():
-                chunk.append(text)
-                if len(chunk) == self.batch_size:
-                    flush()
-        if chunk:
-            flush()
-        return _Written(staging=attempt, files=files)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[str] = []
+        for batch in batches:
+            waiting += batch.column(0).to_pylist()
+            while len(waiting) >= batch_size:
+                yield array(waiting[:batch_size])
+                waiting = waiting[batch_size:]
+        if waiting:
+            yield array(waiting)
 
-    def commit(self, messages: Sequence[_Written | None]) -> None:
-        filesystem, base = _fs_and_path(self.path)
-        manifest: list[dict] = []
-        for msg in messages:
-            if msg is None:
-                continue
-            for name, n in msg.files:
-                filesystem.move(f"{base}/_staging/{msg.staging}/{name}", f"{base}/{name}")
-                manifest.append({"file_name": name, "n_records": n})
-        filesystem.delete_dir(f"{base}/_staging")
-        mfs, mbase = _fs_and_path(self.manifest)
-        mfs.create_dir(mbase, recursive=True)
-        with mfs.open_output_stream(f"{mbase}/manifest.json") as out:
-            out.write("\n".join(json.dumps(m) for m in manifest).encode("utf-8"))
+    return run
 
-    def abort(self, messages: Sequence[_Written | None]) -> None:
-        filesystem, base = _fs_and_path(self.path)
-        try:
-            filesystem.delete_dir(f"{base}/_staging")
-        except FileNotFoundError:
-            pass
 
-
-class JsonArraySink(DataSource):
-    """``df.write.format("tenderflow_json_arrays")``: one string column of JSON objects."""
-
-    @classmethod
-    def name(cls) -> str:
-        return FORMAT
-
-    def writer(self, schema: T.StructType, overwrite: bool) -> _ArrayWriter:
-        if len(schema.fields) != 1 or not isinstance(schema.fields[0].dataType, T.StringType):
-            raise ValueError("the JSON array sink takes exactly one string column of records")
-        return _ArrayWriter(self.options)
-
-
-def register(spark: SparkSession) -> None:
-    spark.dataSource.register(JsonArraySink)
-
-
-def write_json_arrays(
-    df: DataFrame, folder: str, batch_size: int = 1000, manifest_folder: str | None = None
-) -> DataFrame:
+def write_json_arrays(df: DataFrame, folder: str, batch_size: int = 1000) -> DataFrame:
     """Write ``df`` as JSON array files of at most ``batch_size`` records into ``folder``.
 
-    ``folder`` must not exist yet. Returns one row per file written:
-    ``file_name`` (relative to the folder) and ``n_records``. The manifest is
-    kept beside the folder, not in it, so the folder holds only array files.
+    ``folder`` must not exist yet. Files of equal length share a subfolder
+    ``records=<length>``; without rows there are no files. Returns one row per
+    file, read back from the files: ``file_name`` (relative to the folder) and
+    ``n_records``.
     """
-    spark = df.sparkSession
-    register(spark)
-    folder = folder.rstrip("/")
-    manifest_folder = manifest_folder or f"{folder}.manifest"
-    filesystem, base = _fs_and_path(folder)
-    if filesystem.get_file_info(base).type.name != "NotFound":
-        raise FileExistsError(f"sink folder already exists: {folder}")
-    filesystem.create_dir(base, recursive=True)
+    if batch_size < 1:
+        raise ValueError("batch_size must be at least 1")
     records = df.select(json_record(df.columns).alias("json"))
     (
-        records.write.format(FORMAT)
-        .mode("append")
-        .option("path", folder)
-        .option("manifest", manifest_folder)
-        .option("batch_size", str(batch_size))
-        .save()
+        records.mapInArrow(_joined(batch_size), "value string, records int")
+        .write.partitionBy("records")
+        .option("maxRecordsPerFile", 1)
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        .text(folder)
+    )
+    files = df.sparkSession.read.schema("value string").text(folder, wholetext=True, recursiveFileLookup=True)
+    return files.select(
+        F.regexp_extract("_metadata.file_path", "[^/]+/[^/]+$", 0).alias("file_name"),
+        F.json_array_length("value").alias("n_records"),
     )
-    return spark.read.schema(_MANIFEST_SCHEMA).json(f"{manifest_folder}/manifest.json")

@@ -5,6 +5,7 @@ import json
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tenderflow.sources.sinks import write_json_arrays
 
@@ -13,8 +14,8 @@ def test_every_record_once_in_bounded_files(spark, scratch):
     rows = [(f"user{i}@example.org", None if i % 3 else f"Name {i}", "Zoë") for i in range(2345)]
     df = spark.createDataFrame(rows, "EmailAddress string, FirstName string, City string").repartition(3)
     report = write_json_arrays(df, f"{scratch}/out", batch_size=1000).collect()
-    files = sorted(glob.glob(f"{scratch}/out/*"))
-    assert {os.path.basename(f) for f in files} == {r.file_name for r in report}
+    files = sorted(f for f in glob.glob(f"{scratch}/out/**", recursive=True) if os.path.isfile(f))
+    assert {os.path.relpath(f, f"{scratch}/out") for f in files} == {r.file_name for r in report}
     seen = []
     for f in files:
         with open(f, encoding="utf-8") as fh:
@@ -36,5 +37,5 @@ def test_no_rows_no_files(spark, scratch):
 
 def test_folder_must_be_fresh(spark, scratch):
     os.makedirs(f"{scratch}/taken")
-    with pytest.raises(FileExistsError):
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         write_json_arrays(spark.createDataFrame([("x",)], "a string"), f"{scratch}/taken")
