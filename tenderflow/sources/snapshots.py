@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tenderflow.sources.tables import read_written
+
 _LOG_SCHEMA = T.StructType(
     [
         T.StructField("dataset", T.StringType()),
@@ -38,23 +40,13 @@ class SnapshotStore:
         # Versions this process published; the log stays the durable record.
         self._published: dict[str, tuple[int, str]] = {}
 
-    def _log(self) -> DataFrame | None:
-        from pyarrow import fs
-
-        filesystem, path = fs.FileSystem.from_uri(self.log_path)
-        if filesystem.get_file_info(path).type == fs.FileType.NotFound:
-            return None
-        return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
-
     def current(self, dataset: str) -> tuple[int, str] | None:
         """``(version, path)`` of the latest published version, or None."""
         if dataset in self._published:
             return self._published[dataset]
-        log = self._log()
-        if log is None:
-            return None
         row = (
-            log.where(F.col("dataset") == dataset)
+            read_written(self.spark, self.log_path, _LOG_SCHEMA)
+            .where(F.col("dataset") == dataset)
             .orderBy(F.col("version").desc())
             .select("version", "path")
             .limit(1)

@@ -7,7 +7,9 @@ that is missing from the data arrives as null instead of breaking the plan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tenderflow.schemas import TABLE_SCHEMAS
 
@@ -23,6 +25,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a Parquet table that a job keeps; it is empty until the job first writes."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_notices(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "notices")
 

@@ -36,6 +36,7 @@ from tenderflow.plans import notices as nm
 from tenderflow.plans.sync import DEFAULT_OPPORTUNITY_SPEC, load_frames
 from tenderflow.schemas import CONTACT_COLUMNS, NOTICES, TARGET_CONTACTS, TARGET_OPPORTUNITIES
 from tenderflow.sources.snapshots import SnapshotStore
+from tenderflow.sources.tables import read_written
 
 
 class SeenRows:
@@ -178,14 +179,5 @@ class DailyContactsStream:
 
     def result(self) -> DataFrame:
         """Every posting day's unique contacts so far (empty, with its schema, before any)."""
-        from pyarrow import fs
-
-        filesystem, path = fs.FileSystem.from_uri(self.result_path)
-        if filesystem.get_file_info(path).type == fs.FileType.NotFound:
-            schema = T.StructType(
-                [T.StructField("batch_day", T.DateType())]
-                + [T.StructField(c, T.StringType()) for c in CONTACT_COLUMNS]
-            )
-            return self.spark.createDataFrame([], schema)
-        df = self.spark.read.parquet(self.result_path)
-        return df.select("batch_day", *CONTACT_COLUMNS)
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in CONTACT_COLUMNS]).add("batch_day", T.DateType())
+        return read_written(self.spark, self.result_path, schema).select("batch_day", *CONTACT_COLUMNS)
