@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,25 +59,26 @@ def opportunity_batch(frames: nm.NoticeFrames) -> DataFrame:
     return nm.last_rows_by_number(frames).withColumn("loaded_day", F.col("batch_day"))
 
 
-def rows_sent_by_day(frames: nm.NoticeFrames) -> DataFrame:
-    """Rows a run sends per posting day: unique contacts and opportunity rows.
+def count_rows_sent(frames: nm.NoticeFrames, contacts: DataFrame, *by: str) -> DataFrame:
+    """Rows a run sends of each dataset, zeros included, in total or ``by`` posting day.
 
-    The opportunity count is the fan-out ``n_notices * n_primary * max(n_secondary, 1)``
-    summed over the day's groups, so it needs no fan-out.
+    ``contacts`` is the run's contact batch. The opportunity count is the fan-out
+    ``n_notices * n_primary * max(n_secondary, 1)`` summed over the groups, so it
+    needs no fan-out.
     """
-    contacts = (
-        nm.unique_contact_rows(frames)
-        .groupBy("batch_day")
-        .agg(F.count(F.lit(1)).alias("rows_sent"))
-        .withColumn("dataset", F.lit("contacts"))
+    datasets = ["contacts", "opportunities"]
+    sent = contacts.select(*by, F.lit(1).alias("contacts")).unionByName(
+        frames.stats.select(*by, F.col("n_rows").alias("opportunities")), allowMissingColumns=True
     )
-    opps = (
-        frames.stats.groupBy("batch_day")
-        .agg(F.sum("n_rows").cast("long").alias("rows_sent"))
-        .where(F.col("rows_sent") > 0)
-        .withColumn("dataset", F.lit("opportunities"))
-    )
-    return contacts.unionByName(opps).select("batch_day", "dataset", "rows_sent")
+    sums = sent.groupBy(*by).agg(*[F.coalesce(F.sum(d), F.lit(0)).cast("long").alias(d) for d in datasets])
+    return sums.unpivot(list(by), datasets, "dataset", "rows_sent")
+
+
+def _stored(batch: DataFrame, store: SnapshotStore, dataset: str) -> DataFrame:
+    """Write a batch beside the snapshots and read it back, so that it is computed once."""
+    folder = f"{store.root}/batches/{dataset}-{uuid.uuid4().hex}"
+    batch.write.parquet(folder)
+    return batch.sparkSession.read.schema(batch.schema).parquet(folder)
 
 
 def load_frames(
@@ -86,14 +88,17 @@ def load_frames(
     target_opportunities: DataFrame,
     store: SnapshotStore,
     note: str,
-) -> tuple[str, str]:
-    new_contacts = upsert.upsert_contacts(target_contacts, contact_batch(frames))
+) -> tuple[str, str, DataFrame]:
+    """Publish both new snapshots, contacts first; returns their paths and the contact batch."""
+    contacts = _stored(contact_batch(frames), store, "contacts")
+    new_contacts = upsert.upsert_contacts(target_contacts, contacts)
     contacts_path, n_contacts = store.publish("contacts", new_contacts, note)
     log.info("published contact snapshot %s (%d rows)", contacts_path, n_contacts)
-    new_opps = upsert.upsert_opportunities(target_opportunities, opportunity_batch(frames))
+    opps = _stored(opportunity_batch(frames), store, "opportunities")
+    new_opps = upsert.upsert_opportunities(target_opportunities, opps)
     opps_path, n_opps = store.publish("opportunities", new_opps, note)
     log.info("published opportunity snapshot %s (%d rows)", opps_path, n_opps)
-    return contacts_path, opps_path
+    return contacts_path, opps_path, contacts
 
 
 def report_rows_sent(rows_sent: DataFrame, store: SnapshotStore, note: str) -> DataFrame:
@@ -131,10 +136,10 @@ def daily_sync(
     require_resolved(specs, catalog, spec_id)
     frames = frames_for_run(notices, run_date)
     day = batch_day_of(run_date)
-    contacts_path, opps_path = load_frames(
+    contacts_path, opps_path, batch = load_frames(
         spark, frames, target_contacts, target_opportunities, store, f"daily {day}"
     )
-    sent = report_rows_sent(rows_sent_by_day(frames).drop("batch_day"), store, f"daily-{day}")
+    sent = report_rows_sent(count_rows_sent(frames, batch), store, f"daily-{day}")
     return _result(spark, contacts_path, opps_path, sent)
 
 
@@ -160,10 +165,10 @@ def backfill_sync(
     spark = notices.sparkSession
     require_resolved(specs, catalog, spec_id)
     frames = frames_for_days(notices, start, end)
-    contacts_path, opps_path = load_frames(
+    contacts_path, opps_path, batch = load_frames(
         spark, frames, target_contacts, target_opportunities, store, f"backfill {start}..{end}"
     )
-    sent = report_rows_sent(rows_sent_by_day(frames), store, f"backfill-{start}-{end}")
+    sent = report_rows_sent(count_rows_sent(frames, batch, "batch_day"), store, f"backfill-{start}-{end}")
     return _result(spark, contacts_path, opps_path, sent)
 
 
@@ -189,10 +194,10 @@ def backfill_day_by_day(
     sent = []
     for day in days:
         frames = frames_for_days(notices, day, day)
-        contacts_path, opps_path = load_frames(spark, frames, contacts, opps, store, f"day {day}")
+        contacts_path, opps_path, batch = load_frames(spark, frames, contacts, opps, store, f"day {day}")
         contacts = spark.read.schema(TARGET_CONTACTS).parquet(contacts_path)
         opps = spark.read.schema(TARGET_OPPORTUNITIES).parquet(opps_path)
-        sent.append(rows_sent_by_day(frames))
+        sent.append(count_rows_sent(frames, batch, "batch_day"))
     if contacts_path is None:
         raise ValueError("no days to load")
     rows = sent[0]

@@ -150,6 +150,8 @@ def test_daily_sync_reports_rows_sent(spark, sf001, scratch):
     sent = {r.dataset: r.rows_sent for r in result.rows_sent.collect()}
     counts = {r.dataset: r.rows_sent for r in daily.load_counts(args[0], "2026-11-19").collect()}
     assert sent == counts
+    empty = sync.daily_sync(*args, "2020-01-01", SnapshotStore(spark, f"{scratch}/empty"))
+    assert {r.dataset: r.rows_sent for r in empty.rows_sent.collect()} == {"contacts": 0, "opportunities": 0}
 
 
 def test_running_the_daily_sync_twice_equals_running_it_once(spark, sf001, scratch):
