@@ -71,11 +71,6 @@ def filter_valid_email(df: DataFrame, col: str = "email") -> DataFrame:
     return df.where(has_at_sign(col))
 
 
-def split_by_role(mentions: DataFrame, role: str, col: str = "type") -> DataFrame:
-    """Keep mentions whose role is exactly ``role``; other spellings vanish."""
-    return mentions.where(F.col(col) == F.lit(role))
-
-
 def cap_per_batch(
     df: DataFrame,
     n: int = 1000,

@@ -1,8 +1,8 @@
-"""Reshaping operators: flatten, explode, conform, prefix, rename and union."""
+"""Reshaping operators: flatten, explode, conform and rank."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +23,6 @@ def underscored(parent: str, child: str) -> str:
     return f"{parent}_{child}"
 
 
-def camel(parent: str, child: str) -> str:
-    """``officeAddress`` + ``zipcode`` -> ``officeAddressZipcode``."""
-    return parent + child[:1].upper() + child[1:]
-
-
 def flatten_struct(
     df: DataFrame,
     columns: Sequence[str] | None = None,
@@ -93,36 +88,7 @@ def conform_schema(df: DataFrame, schema: T.StructType | Sequence[tuple[str, T.D
     )
 
 
-def prefix_columns(df: DataFrame, prefix: str, exclude: Sequence[str] = ()) -> DataFrame:
-    """Prefix every column name except those in ``exclude``."""
-    skip = set(exclude)
-    return df.select(*[F.col(_q(c)).alias(c if c in skip else prefix + c) for c in df.columns])
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename columns by a mapping; names may contain dots."""
-    return df.select(*[F.col(_q(c)).alias(mapping.get(c, c)) for c in df.columns])
-
-
 def type_rank(col: str | Column = "ptype", order: Sequence[str] = REQUESTED_PTYPES) -> Column:
     """1-based position of a notice type in the run's order (0 if absent)."""
     c = F.col(col) if isinstance(col, str) else col
     return F.array_position(F.array(*[F.lit(p) for p in order]), c).cast("int")
-
-
-def union_batches(
-    frames: Mapping[str, DataFrame], order: Sequence[str] = REQUESTED_PTYPES, rank_col: str = "type_rank"
-) -> DataFrame:
-    """UNION ALL of per-type frames by column name, tagged with each type's rank.
-
-    Duplicates are kept. Frames missing a column get nulls for it.
-    """
-    ranked = [
-        frames[p].withColumn(rank_col, F.lit(i + 1)) for i, p in enumerate(order) if p in frames
-    ]
-    if not ranked:
-        raise ValueError("no frames to combine")
-    out = ranked[0]
-    for other in ranked[1:]:
-        out = out.unionByName(other, allowMissingColumns=True)
-    return out

@@ -397,8 +397,7 @@ def conform_schema(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_page_validation(spark: SparkSession, root: str) -> DataFrame:
     verdicts = feed.feed_page_validation(_t(spark, root, "feed_pages"))
-    folder = fresh_folder(spark, "quarantine-pages")
-    verdicts.where(~F.col("verdict").isin(*feed.USABLE_VERDICTS)).write.mode("errorifexists").parquet(folder)
+    feed.quarantine_pages(verdicts, fresh_folder(spark, "quarantine-pages"))
     return verdicts
 
 

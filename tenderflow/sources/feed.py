@@ -127,6 +127,11 @@ def feed_page_validation(pages: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_pages(verdicts: DataFrame, folder: str) -> None:
+    """Write the verdicts of all unusable responses into a new folder, to be looked at later."""
+    verdicts.where(~F.col("verdict").isin(*USABLE_VERDICTS)).write.mode("errorifexists").parquet(folder)
+
+
 def bad_used_pages(used: DataFrame) -> DataFrame:
     """The used fetches whose response is not a usable notice page."""
     return used.withColumn("verdict", page_verdict()).where(

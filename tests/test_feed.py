@@ -72,6 +72,16 @@ def test_validation_verdicts(spark):
     assert all(not r.blocking for r in k_first)
 
 
+def test_unusable_responses_are_written_to_quarantine(spark, scratch):
+    pages = _with_page(spark, fixture_pages(spark), "k", 503, None)
+    verdicts = feed.feed_page_validation(pages)
+    feed.quarantine_pages(verdicts, f"{scratch}/bad")
+    want = {r.page_id for r in verdicts.collect() if r.verdict not in feed.USABLE_VERDICTS}
+    written = spark.read.parquet(f"{scratch}/bad")
+    assert written.columns == verdicts.columns
+    assert 999 in want and sorted(r.page_id for r in written.collect()) == sorted(want)
+
+
 def test_one_bad_element_leaves_its_neighbours(spark):
     # Made-up damage: a notice and a contact that are not objects.
     body = json.dumps(

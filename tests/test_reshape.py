@@ -3,14 +3,10 @@
 from pyspark.sql import types as T
 
 from tenderflow.operators.reshape import (
-    camel,
     conform_schema,
     explode_contacts,
     flatten_struct,
-    prefix_columns,
-    rename_columns,
     type_rank,
-    union_batches,
     underscored,
 )
 
@@ -32,7 +28,6 @@ def test_flatten_walks_to_leaves_and_keeps_arrays(spark):
     rows = flat.collect()
     assert tuple(rows[0]) == (1, "00501", "40.8", ["a"]) and tuple(rows[1]) == (2, None, None, None)
     assert flatten_struct(_nested(spark), name=underscored).columns[1] == "addr_zip"
-    assert flatten_struct(_nested(spark), name=camel).columns[1] == "addrZip"
 
 
 def test_conform_drops_unknown_and_adds_typed_nulls(spark):
@@ -43,22 +38,6 @@ def test_conform_drops_unknown_and_adds_typed_nulls(spark):
     assert tuple(out.first()) == ("x", None, None)
 
 
-def test_prefix_and_dotted_renames(spark):
-    df = spark.createDataFrame([("k", "e")], "solicitationNumber string, email string")
-    assert prefix_columns(df, "primary_").columns == ["primary_solicitationNumber", "primary_email"]
-    dotted = flatten_struct(_nested(spark))
-    renamed = rename_columns(dotted, {"addr.zip": "addrZip"})
-    assert renamed.columns[1] == "addrZip" and renamed.first()["addrZip"] == "00501"
-
-
-def test_union_batches_keeps_duplicates_and_ranks(spark):
-    r = spark.createDataFrame([("A1",), ("A1",)], "solicitationNumber string")
-    a = spark.createDataFrame([("C2", "x")], "solicitationNumber string, extra string")
-    out = union_batches({"a": a, "r": r})
-    rows = sorted((x.solicitationNumber, x.type_rank, x.extra) for x in out.collect())
-    assert rows == [("A1", 1, None), ("A1", 1, None), ("C2", 7, "x")]
-
-
 def test_explode_keeps_positions_and_skips_empty_arrays(spark):
     schema = "notice_id long, solicitationNumber string, pointOfContact array<struct<type:string,email:string,phone:string,title:string,fullName:string>>"
     rows = [(1, "A", [("primary", "a@x", None, None, "A B"), ("secondary", None, None, None, None)]), (2, "B", []), (3, "C", None)]
