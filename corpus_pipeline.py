@@ -10,28 +10,34 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenderflow.llm.decontamination import benchmark_hits
 from tenderflow.llm.near_duplicates import near_duplicates
 from tenderflow.llm.packing import pack_documents
 from tenderflow.llm.quality import quality_scores
 from tenderflow.llm.secrets import find_secrets, mask_secrets
-from tenderflow.llm.tables import stored
+from tenderflow.llm.tables import stored, text_key
 
 MIN_QUALITY = 0.3
 
 
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Drop the rejected texts; other texts with the same id stay, as do rows without an id."""
+    rejected = rejected.select("doc_id", F.col("text_key").alias("_text_key"))
+    keyed = docs.withColumn("_text_key", text_key())
+    return keyed.join(rejected, ["doc_id", "_text_key"], "left_anti").select(docs.columns)
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose quality score is too low. Rows without an id stay."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    poor = quality_scores(docs, labels).where(f"score < {MIN_QUALITY}").select("doc_id")
-    return docs.join(poor, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, quality_scores(docs, labels).where(f"score < {MIN_QUALITY}"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each near-duplicate group, and one of repeated rows."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    return _without(docs, near_duplicates(docs).where("not kept")).dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

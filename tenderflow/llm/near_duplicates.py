@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderflow.llm.tables import components, spread_join, stored
+from tenderflow.llm.tables import components, spread_join, stored, text_key
 from tenderflow.llm.words import Words, chunks, mix
 
 SHINGLE_WORDS = 5
@@ -140,7 +140,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Takes ``doc_id`` and ``text``; other columns are ignored. Returns one row
     per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
-    ``doc_id`` reachable over links) and ``kept`` (the document is that one).
+    ``doc_id`` reachable over links), ``kept`` (the document is that one) and
+    ``text_key``, which tells rows with the same id apart.
     Null and blank texts have no shingles and stay alone; texts of fewer than
     five words match only the same words. Repeated rows are one group. A null
     ``doc_id`` is kept and its component is null unless a linked row has an id.
@@ -150,7 +151,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     leave in different components is then compared pair by pair, so a large
     group of near copies costs little more than its size.
     """
-    named = docs.select("doc_id", F.unhex(F.md5("text")).alias("text_key"), "text")
+    named = docs.select("doc_id", text_key().alias("text_key"), "text")
     signed = stored(named.mapInArrow(_sign, SIGNED), "signatures")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first")
     classes = signed.where("n_shingles > 0").groupBy("set_key").agg(
@@ -209,10 +210,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     lowest = named_groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named_groups = spread_join(named_groups, lowest, ["component"]).select("set_key", "component_id")
     return spread_join(
-        signed.select("doc_id", "n_shingles", "set_key"), named_groups, ["set_key"], "left"
+        signed.select("doc_id", "text_key", "n_shingles", "set_key"), named_groups, ["set_key"], "left"
     ).select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce(F.col("component_id") == F.col("doc_id"), F.col("n_shingles") == 0).alias("kept"),
+        "text_key",
     )

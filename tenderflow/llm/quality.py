@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderflow.llm.labelled import bounded, fold, learnable
-from tenderflow.llm.tables import stored
+from tenderflow.llm.tables import stored, text_key
 from tenderflow.llm.words import Words, chunks
 
 FOLDS, HELD_OUT = 5, 0
@@ -111,12 +111,13 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Takes ``doc_id`` and ``text`` and labels with ``doc_id`` and ``quality`` (0
     or 1). The discriminant is fitted on at most ``FIT_ROWS`` labelled rows, none
     of them from the held-out fifth. Returns one row per input row: ``doc_id``,
-    ``held_out`` and ``score``, higher for better texts. Null and empty texts
+    ``held_out``, ``score``, higher for better texts, and ``text_key``, which
+    tells rows with the same id apart. Null and empty texts
     are scored as texts without words. With fewer than two rows of either
     label, every score is the share of good rows, or 0.5 without labels.
     """
-    described = docs.select("doc_id", F.col("text").alias("_text")).mapInArrow(
-        _describe, "doc_id long, statistics array<double>"
+    described = docs.select("doc_id", text_key().alias("text_key"), F.col("text").alias("_text")).mapInArrow(
+        _describe, "doc_id long, text_key binary, statistics array<double>"
     )
     described = stored(described, "text-statistics")
     known = bounded(learnable(labels, "quality", FOLDS, HELD_OUT), FIT_ROWS, "doc_id")
@@ -127,4 +128,4 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     else:
         score = Discriminant.fit(np.array(rows["statistics"].to_pylist()), good).score(F.col("statistics"))
     held_out = F.coalesce(fold(FOLDS) == HELD_OUT, F.lit(False))
-    return described.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return described.select("doc_id", held_out.alias("held_out"), score.alias("score"), "text_key")

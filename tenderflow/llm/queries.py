@@ -30,7 +30,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, and the one that stays."""
-    return near_duplicates(_table(spark, folder, "documents"))
+    return near_duplicates(_table(spark, folder, "documents")).drop("text_key")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +57,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of every document."""
     scores = quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
-    return scores.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+    return scores.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderflow.llm.labelled import bounded
-from tenderflow.llm.tables import stored
+from tenderflow.llm.tables import stored, text_key
 
 CANDIDATE = "[A-Za-z0-9+/_=-]{16,}"
 CREDENTIAL = r"(?i)(token|secret|passw|passwd|credential|api.?key|access.?key|private.?key|auth)"
@@ -44,15 +44,15 @@ def _left(value: Column, pattern: str) -> Column:
 def candidates(docs: DataFrame, words: list[str]) -> DataFrame:
     """Every candidate with its place among those of its text and what the forest looks at."""
     source = F.col("source") if "source" in docs.columns else F.lit("")
-    rows = docs.select("doc_id", source.cast("string").alias("source"), "text").where(F.col("text").rlike(CANDIDATE))
+    rows = docs.select("doc_id", text_key().alias("text_key"), source.cast("string").alias("source"), "text").where(F.col("text").rlike(CANDIDATE))
     found = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
     between = F.transform(F.split("text", CANDIDATE, -1), lambda p: F.struct(F.right(p, F.lit(40)).alias("end"), F.left(p, F.lit(3)).alias("start")))
-    rows = rows.select("doc_id", "source", found.alias("found"), between.alias("between"))
+    rows = rows.select("doc_id", "text_key", "source", found.alias("found"), between.alias("between"))
     pairs = F.transform(
         "found",
         lambda v, i: F.struct(v.alias("value"), F.get("between", i)["end"].alias("before"), F.get("between", i + 1)["start"].alias("after")),
     )
-    rows = rows.select("doc_id", "source", F.posexplode(pairs).alias("place", "c")).select("doc_id", "source", "place", "c.*")
+    rows = rows.select("doc_id", "text_key", "source", F.posexplode(pairs).alias("place", "c")).select("doc_id", "text_key", "source", "place", "c.*")
     size = F.length("value")
     kinds = F.regexp_replace(F.regexp_replace("value", "[AEIOUaeiou]", "v"), "[0-9]", "9")
     kinds = F.regexp_replace(F.regexp_replace(kinds, "[b-df-hj-np-tw-z]", "c"), "[B-DF-HJ-NP-TV-Z]", "C")
@@ -72,7 +72,7 @@ def candidates(docs: DataFrame, words: list[str]) -> DataFrame:
         "assigned": F.col("before").rlike(r"""[=:]\s*["'`]?$"""),
         "quoted": F.col("before").rlike("""["'`]$""") & F.col("after").rlike("""^["'`]"""),
     }
-    return rows.select("doc_id", "place", "value", *(F.coalesce(v.cast("double"), F.lit(0.0)).alias(n) for n, v in numbers.items()))
+    return rows.select("doc_id", "text_key", "place", "value", *(F.coalesce(v.cast("double"), F.lit(0.0)).alias(n) for n, v in numbers.items()))
 
 
 def plain_findings(rows: DataFrame) -> DataFrame:
@@ -98,8 +98,9 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None) -> DataFram
     judge a value alone.
 
     Returns ``doc_id``, ``place`` (from 0, in the order of the text), ``value``,
-    ``score`` and ``is_secret``. Null and empty texts have no candidates; rows
-    repeat as often as their documents. With one label only, no forest can be
+    ``score``, ``is_secret`` and ``text_key``, which tells texts with the same id
+    apart. Null and empty texts have no candidates; rows repeat as often as their
+    documents. With one label only, no forest can be
     fitted and the rule for plain cases decides.
     """
     rows = stored(candidates(docs, dictionary(docs)), "secret-candidates")
@@ -110,7 +111,7 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None) -> DataFram
     sample = stored(reduce(DataFrame.union, sample), "secret-findings")
     if sample.select("label").distinct().count() < 2:
         rule = (F.col("credential") + F.col("assigned") == 2) & (F.col("digits") > 0)
-        return rows.select("doc_id", "place", "value", rule.cast("double").alias("score"), rule.alias("is_secret"))
+        return rows.select("doc_id", "place", "value", rule.cast("double").alias("score"), rule.alias("is_secret"), "text_key")
     alone = sample.where(F.pmod(F.xxhash64(*features), F.lit(2)) == 0)
     alone = alone.select("label", *CHARACTERS, *(F.lit(0.0).alias(s) for s in SURROUNDINGS))
     rest = sample.where(F.pmod(F.xxhash64(*features), F.lit(2)) == 1)
@@ -118,16 +119,21 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None) -> DataFram
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=3).fit(assembler.transform(rest.union(alone)))
     scored = forest.transform(assembler.transform(rows))
     score = vector_to_array("probability")[1]
-    return scored.select("doc_id", "place", "value", score.alias("score"), (score >= 0.5).alias("is_secret"))
+    return scored.select("doc_id", "place", "value", score.alias("score"), (score >= 0.5).alias("is_secret"), "text_key")
 
 
 def mask_secrets(docs: DataFrame, secrets: DataFrame) -> DataFrame:
     """The documents with every secret of theirs replaced by a mark.
 
-    Rows that share a ``doc_id``, null included, are masked alike.
+    Takes the result of ``find_secrets``. Texts that share a ``doc_id``, or have
+    none, are each masked by their own secrets. Where one secret holds another,
+    the longer one is replaced first.
     """
-    values = secrets.where("is_secret").groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("value").alias("_values"))
-    rows = docs.join(values, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    values = secrets.where("is_secret").groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+    values = values.agg(F.collect_set("value").alias("_values"))
+    longest_first = F.expr("array_sort(_values, (a, b) -> length(b) - length(a))")
+    values = values.withColumn("_values", longest_first)
+    rows = docs.join(values, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key")), "left")
     none = F.array().cast("array<string>")
     masked = F.aggregate(F.coalesce("_values", none), F.col("text"), lambda t, v: F.replace(t, v, F.lit(MASK)))
     return rows.withColumn("text", masked).select(docs.columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderflow.session import fresh_folder
@@ -20,6 +20,11 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def text_key() -> Column:
+    """A digest of ``text`` that tells rows with the same id apart; null counts as empty."""
+    return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
+
+
 def spread_join(many: DataFrame, one: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join rows to a table with one row per key, with each key spread over several tasks.
 
