@@ -18,5 +18,11 @@ def learnable(labels: DataFrame, column: str, folds: int, held_out: int) -> Data
 
 
 def bounded(frame: DataFrame, rows: int, *by: str) -> DataFrame:
-    """At most ``rows`` rows, picked by a hash of their columns ``by``."""
-    return frame.orderBy(F.xxhash64(*by), *by).limit(rows)
+    """At most ``rows`` rows, those with the smallest hash of their columns ``by``.
+
+    Only hashes from a range that holds about four times as many rows are put in
+    order, so the task that does so reads no more however large the table is.
+    """
+    number = F.xxhash64(*by)
+    top = min(2**64 - 1, 4 * rows * 2**64 // max(frame.count(), 1)) - 2**63
+    return frame.where(number <= F.lit(top)).orderBy(number, *by).limit(rows)

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from tenderflow.llm import packing, web_archives
 from tenderflow.llm.decontamination import benchmark_hits, passage_offsets
+from tenderflow.llm.labelled import bounded
 from tenderflow.llm.languages import page_languages
 from tenderflow.llm.near_duplicates import near_duplicates
 from tenderflow.llm.neighbours import nearest_neighbours
@@ -218,3 +219,11 @@ def test_host_and_markup_decide_where_words_do_not(spark):
     found = {r.page_id: r.language for r in page_languages(table, known).collect()}
     assert [found[i] for i in (0, 30, 60, 61, 62)] == ["fr", "en", "fr", "en", "en"] and len(found) == 63
     assert page_languages(table, known.limit(0)).count() == 63
+
+
+def test_bounded_samples_have_the_smallest_hashes(spark):
+    table = spark.range(5000).withColumn("hash", F.xxhash64("id"))
+    want = sorted(r.hash for r in table.collect())
+    for rows in (100, 4000, 9000):
+        assert sorted(r.hash for r in bounded(table, rows, "id").collect()) == want[:rows]
+    assert bounded(table.limit(0), 5, "id").count() == 0
