@@ -1,7 +1,7 @@
 """Packing of whole corpora into training sequences of related documents.
 
-Documents are dealt over shards by a sketch of their tokens, so that similar
-ones meet. Each shard keeps a BM25 index of the documents not used yet: a seed
+Documents are dealt over shards by a sketch of their tokens, rare ones first, so
+that similar documents meet however many there are. Each shard keeps a BM25 index of the documents not used yet: a seed
 document asks for its neighbours, which fill the rest of its window in order.
 The last neighbour is cut to fit, and its rest stays in the index.
 """
@@ -27,6 +27,10 @@ from tenderflow.llm.tables import stored
 SEQUENCE_TOKENS = 4096
 END_ID = 2
 SHARD_TOKENS = 1 << 20
+# Numbers in the sketch of a document; each parts those that agree in all before it.
+SKETCH = 8
+# A token in more than this share of all documents hardly tells them apart.
+FREQUENT = 0.05
 CACHED_WORDS = 1_000_000
 K1, B = 1.2, 0.75
 PACKED = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -82,10 +86,56 @@ def _tokenize(definition) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
                 ids = [encoder.encode(t.as_py() or "") + end for t in part["text"]]
-                sketch = [int((np.frombuffer(i, "<u4") * np.uint32(0x9E3779B1)).min()) for i in ids]
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(sketch, pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "sketch", "ids"]
-                )
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
+
+    return run
+
+
+def _holders(vocabulary: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(vocabulary, np.int64)
+        for batch in batches:
+            for ids in batch["ids"]:
+                counts[np.frombuffer(ids.as_buffer(), "<u4")] += 1  # once for repeated ids
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["token", "documents"])
+
+    return run
+
+
+def document_counts(tokens: DataFrame, vocabulary: int) -> np.ndarray:
+    """For each token of the vocabulary, how many documents hold it."""
+    found = tokens.select("ids").mapInArrow(_holders(vocabulary), "token long, documents long")
+    found = found.groupBy("token").agg(F.sum("documents").alias("documents")).toArrow()
+    counts = np.zeros(vocabulary, np.int64)
+    counts[found["token"].to_numpy()] = found["documents"].to_numpy()
+    return counts
+
+
+def token_orders(counts: np.ndarray) -> np.ndarray:
+    """Random orders of the vocabulary, one for each number of a sketch.
+
+    Frequent tokens come last, so they only count in documents without others.
+    Every document holds the end id, whose count is that of all documents.
+    """
+    random = np.random.default_rng(5)
+    frequent = counts > FREQUENT * counts[END_ID]
+    orders = [np.lexsort((random.random(len(counts)), frequent)) for _ in range(SKETCH)]
+    return np.argsort(orders, axis=1).astype(np.uint32)
+
+
+def _sketch(orders) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Add the first token of each document in every order; sketches compare as bytes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            documents = batch["ids"].to_pylist()
+            ids = np.frombuffer(b"".join(documents), "<u4")
+            starts = np.cumsum([0, *(len(d) // 4 for d in documents[:-1])])
+            firsts = np.column_stack([np.minimum.reduceat(places.take(ids), starts) for places in orders.value])
+            yield batch.append_column("sketch", pa.array([f.tobytes() for f in firsts.astype(">u4")], pa.binary()))
 
     return run
 
@@ -235,8 +285,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
-    tokens = docs.select("doc_id", "text").mapInArrow(_tokenize(definition), "doc_id long, sketch long, ids binary")
-    # Stored, since dealing by range reads the rows twice.
+    tokens = docs.select("doc_id", "text").mapInArrow(_tokenize(definition), "doc_id long, ids binary")
+    # Stored, since counting reads the rows once and dealing by range twice.
     tokens = stored(tokens, "document-tokens")
+    vocabulary = max(Tokenizer.from_str(definition.value).get_vocab().values()) + 1
+    orders = docs.sparkSession.sparkContext.broadcast(token_orders(document_counts(tokens, vocabulary)))
+    tokens = tokens.mapInArrow(_sketch(orders), "doc_id long, ids binary, sketch binary")
     dealt = tokens.repartitionByRange("sketch", F.xxhash64("doc_id")).sortWithinPartitions("sketch", "doc_id")
     return dealt.select("doc_id", "ids").mapInArrow(_pack, PACKED)
