@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -26,3 +26,12 @@ def bounded(frame: DataFrame, rows: int, *by: str) -> DataFrame:
     number = F.xxhash64(*by)
     top = min(2**64 - 1, 4 * rows * 2**64 // max(frame.count(), 1)) - 2**63
     return frame.where(number <= F.lit(top)).orderBy(number, *by).limit(rows)
+
+
+def bounded_each(frame: DataFrame, rows: int, group: str, *by: str) -> DataFrame:
+    """At most ``rows`` rows of each value of ``group``, chosen as in ``bounded``."""
+    number = F.xxhash64(*by)
+    sizes = frame.groupBy(group).agg(F.count("*").alias("_size"))
+    near = frame.join(F.broadcast(sizes), group).where((number / F.lit(2.0**64) + 0.5) * F.col("_size") <= 4 * rows)
+    place = F.row_number().over(Window.partitionBy(group).orderBy(number, *by))
+    return near.withColumn("_place", place).where(F.col("_place") <= rows).select(frame.columns)

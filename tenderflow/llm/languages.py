@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderflow.llm.labelled import bounded
+from tenderflow.llm.labelled import bounded_each
 from tenderflow.llm.tables import spread_join, stored
 from tenderflow.llm.words import Words, chunks
 
@@ -24,6 +24,8 @@ FEATURE_BITS = 18
 # The words of a page count as no more independent evidence than this many.
 TEXT_WORDS = 30
 SMOOTHING = 10.0
+# Weight of the words of all languages in the likelihood of each.
+UNSEEN = 0.01
 
 _TAGS = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.S | re.I)
 
@@ -35,14 +37,15 @@ def _features(words: Words) -> list[np.ndarray]:
 
 def _count(languages: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(languages), 1 << FEATURE_BITS), np.int64)
+        counts = np.zeros((len(languages), 1 << FEATURE_BITS), np.int32)
         for batch in batches:
             for part in chunks(batch):
                 words = Words(part["text"], lower=True)
                 which = np.repeat([languages.index(x) for x in part["lang"].to_pylist()], np.diff(words.first))
                 for features in _features(words):
                     np.add.at(counts, (which, features), 1)
-        yield pa.RecordBatch.from_arrays([pa.array([counts.astype("<i4").tobytes()])], ["counts"])
+        for k in np.flatnonzero(counts.any(1)):
+            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([counts[k].tobytes()])], ["language", "counts"])
 
     return run
 
@@ -74,13 +77,15 @@ def page_languages(pages: DataFrame, texts: DataFrame) -> DataFrame:
     """Find the language of every page.
 
     Takes pages with ``page_id``, ``url`` and ``html`` and texts with ``text`` and
-    a known ``lang``, of which at most ``FIT_ROWS`` train the word likelihoods.
+    a known ``lang``, of which at most ``FIT_ROWS`` of each language train the word
+    likelihoods. A ``doc_id``, if there is one, tells copies of a text apart.
     Returns one row per page: ``page_id``, ``language``, ``probability``,
     ``text_language`` (by its words alone) and ``declared``. A null address or
     page gives no evidence of its kind; ties go to the first language by name.
     Without any known text, ``language`` is the declared one.
     """
-    known = texts.where("lang is not null and text is not null").select("lang", "text")
+    ids = [c for c in texts.columns if c == "doc_id"]
+    known = texts.where("lang is not null and text is not null").select("lang", "text", *ids)
     languages = sorted(r["lang"] for r in known.select("lang").distinct().collect())
     host = F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://(?:[^/@]*@)?([^/:?#]+)", 1))
     declared = F.lower(F.regexp_extract("html", r"(?i)<html[^>]*?\blang\s*=\s*[\"']?([a-z]+)", 1))
@@ -94,11 +99,14 @@ def page_languages(pages: DataFrame, texts: DataFrame) -> DataFrame:
         nothing = F.lit(None).cast("string")
         return rows.select("page_id", F.nullif("declared", F.lit("")).alias("language"), F.lit(0.0).alias("probability"), nothing.alias("text_language"), "declared")
 
-    sample = bounded(known, FIT_ROWS, "text", "lang")
-    counts = np.ones((len(languages), 1 << FEATURE_BITS)) * 0.1
-    for (part,) in sample.mapInArrow(_count(languages), "counts binary").toLocalIterator():
-        counts += np.frombuffer(part, "<i4").reshape(counts.shape)
-    model = pages.sparkSession.sparkContext.broadcast(np.log(counts / counts.sum(1, keepdims=True)))
+    sample = bounded_each(known, FIT_ROWS, "lang", "text", *ids)
+    counts = np.zeros((len(languages), 1 << FEATURE_BITS))
+    for k, part in sample.mapInArrow(_count(languages), "language int, counts binary").toLocalIterator():
+        counts[k] += np.frombuffer(part, np.int32)
+    # A word that no language has seen speaks for none, however few texts some have.
+    anywhere = (counts.sum(0) + 0.1) / (counts + 0.1 / len(languages)).sum()
+    shares = counts / np.maximum(counts.sum(1, keepdims=True), 1)
+    model = pages.sparkSession.sparkContext.broadcast(np.log((1 - UNSEEN) * shares + UNSEEN * anywhere))
     rows = rows.mapInArrow(_likelihoods(model), "page_id long, host string, declared string, text_logs array<double>")
     names = F.array(*map(F.lit, languages))
     best = F.array_position("text_logs", F.array_max("text_logs")).cast("int") - 1
