@@ -1,4 +1,4 @@
-"""Secrets in texts: long key-like strings, judged by a random forest.
+"""Secrets in texts: key-like strings and values of credentials, judged by a random forest.
 
 Everything runs in Spark's own expressions and its forest. The forest removes
 false positives by the length of a candidate, its changes between kinds of
@@ -19,8 +19,15 @@ from pyspark.sql import functions as F
 from tenderflow.llm.labelled import bounded
 from tenderflow.llm.tables import stored, text_key
 
-CANDIDATE = "[A-Za-z0-9+/_=-]{16,}"
-CREDENTIAL = r"(?i)(token|secret|passw|passwd|credential|api.?key|access.?key|private.?key|auth)"
+KEY = "[A-Za-z0-9+/_=-]{16,}"
+# Without author and authority, but with authorization.
+NAMES = "(?:token|secret|passw|credential|api.?key|access.?key|private.?key|auth(?!or(?!i[sz])))"
+CREDENTIAL = f"(?i){NAMES}"
+# A credential name and what stands between it and its value.
+ASSIGNMENT = rf"""(?i:(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]*{NAMES}[A-Za-z0-9_-]*["'`]?[ \t]*[:=]{{1,3}}>?[ \t]*(?:(?:bearer|basic)[ \t]+)?)"""
+QUOTED = "|".join(rf"{q}(?!{q})[^{q}\\\n]*+(?:\\.[^{q}\\\n]*+)*+(?={q})" for q in "\"'`")
+UNQUOTED = r"""[^\s"'`]*[^\s"'`,;.)\]}>]"""
+CANDIDATE = f"({ASSIGNMENT})(?:{QUOTED}|{UNQUOTED})|{KEY}"
 DICTIONARY_WORDS = 200
 FIT_ROWS = 20_000
 TREES, DEPTH = 20, 6
@@ -41,16 +48,25 @@ def _left(value: Column, pattern: str) -> Column:
     return F.length(F.regexp_replace(value, pattern, ""))
 
 
+def _found() -> Column:
+    """The candidates of ``text`` in order: each ``value``, and the name and signs that lead to it."""
+
+    def parts(whole: Column, assignment: Column) -> Column:
+        value = F.regexp_replace(F.substr(whole, F.length(assignment) + 1), "^[\"'`]", "")
+        return F.struct(F.left(whole, F.length(whole) - F.length(value)).alias("lead"), value.alias("value"))
+
+    return F.zip_with(*(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(k)) for k in (0, 1)), parts)
+
+
 def candidates(docs: DataFrame, words: list[str]) -> DataFrame:
     """Every candidate with its place among those of its text and what the forest looks at."""
     source = F.col("source") if "source" in docs.columns else F.lit("")
     rows = docs.select("doc_id", text_key().alias("text_key"), source.cast("string").alias("source"), "text").where(F.col("text").rlike(CANDIDATE))
-    found = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
     between = F.transform(F.split("text", CANDIDATE, -1), lambda p: F.struct(F.right(p, F.lit(40)).alias("end"), F.left(p, F.lit(3)).alias("start")))
-    rows = rows.select("doc_id", "text_key", "source", found.alias("found"), between.alias("between"))
+    rows = rows.select("doc_id", "text_key", "source", _found().alias("found"), between.alias("between"))
     pairs = F.transform(
         "found",
-        lambda v, i: F.struct(v.alias("value"), F.get("between", i)["end"].alias("before"), F.get("between", i + 1)["start"].alias("after")),
+        lambda c, i: F.struct(c["value"].alias("value"), F.right(F.concat(F.get("between", i)["end"], c["lead"]), F.lit(40)).alias("before"), F.get("between", i + 1)["start"].alias("after")),
     )
     rows = rows.select("doc_id", "text_key", "source", F.posexplode(pairs).alias("place", "c")).select("doc_id", "text_key", "source", "place", "c.*")
     size = F.length("value")
@@ -62,14 +78,14 @@ def candidates(docs: DataFrame, words: list[str]) -> DataFrame:
         "size": size,
         "digits": 1 - _left(F.col("value"), "[0-9]") / size,
         "capitals": 1 - _left(F.col("value"), "[A-Z]") / size,
-        "signs": 1 - _left(F.col("value"), "[+/_=-]") / size,
+        "signs": 1 - _left(F.col("value"), "[^A-Za-z0-9]") / size,
         "hex": 1 - _left(F.col("value"), "[0-9a-fA-F]") / size,
         "changes": F.length(F.regexp_replace(kinds, r"(.)\1+", "$1")) / size,
         "covered": covered,
         "in_path": F.col("before").rlike(r"(/|://\S*|\.)$") | F.col("value").rlike("/.*/"),
         "example": F.lower("source").rlike("test|example|sample|fixture|mock"),
         "credential": F.col("before").rlike(CREDENTIAL),
-        "assigned": F.col("before").rlike(r"""[=:]\s*["'`]?$"""),
+        "assigned": F.col("before").rlike(r"""(?i)[=:]>?\s*((bearer|basic)\s+)?["'`]?$"""),
         "quoted": F.col("before").rlike("""["'`]$""") & F.col("after").rlike("""^["'`]"""),
     }
     return rows.select("doc_id", "text_key", "place", "value", *(F.coalesce(v.cast("double"), F.lit(0.0)).alias(n) for n, v in numbers.items()))
@@ -126,14 +142,20 @@ def mask_secrets(docs: DataFrame, secrets: DataFrame) -> DataFrame:
     """The documents with every secret of theirs replaced by a mark.
 
     Takes the result of ``find_secrets``. Texts that share a ``doc_id``, or have
-    none, are each masked by their own secrets. Where one secret holds another,
-    the longer one is replaced first.
+    none, are each masked by their own secrets. Each is replaced in its place, and
+    a key-like one wherever else it stands; a short one may also be a plain word.
+    Where one secret holds another, the longer one is replaced first.
     """
     values = secrets.where("is_secret").groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-    values = values.agg(F.collect_set("value").alias("_values"))
+    long = F.when(F.col("value").rlike(KEY), F.col("value"))
+    values = values.agg(F.collect_set(long).alias("_values"), F.collect_set("place").alias("_places"))
     longest_first = F.expr("array_sort(_values, (a, b) -> length(b) - length(a))")
     values = values.withColumn("_values", longest_first)
     rows = docs.join(values, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key")), "left")
     none = F.array().cast("array<string>")
-    masked = F.aggregate(F.coalesce("_values", none), F.col("text"), lambda t, v: F.replace(t, v, F.lit(MASK)))
+    shown = F.transform(_found(), lambda c, i: F.concat(c["lead"], F.when(F.array_contains("_places", i), F.lit(MASK)).otherwise(c["value"])))
+    between = F.split("text", CANDIDATE, -1)
+    in_place = F.array_join(F.transform(between, lambda p, i: F.concat(p, F.coalesce(F.get(shown, i), F.lit("")))), "")
+    text = F.when(F.col("_places").isNull(), F.col("text")).otherwise(in_place)
+    masked = F.aggregate(F.coalesce("_values", none), text, lambda t, v: F.replace(t, v, F.lit(MASK)))
     return rows.withColumn("text", masked).select(docs.columns)
