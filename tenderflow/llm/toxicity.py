@@ -96,22 +96,24 @@ def _training_inputs(counts, rows: tuple[int, int]) -> Callable[[Batches], Batch
 
 
 def fit_positive_unlabelled(
-    positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 2000, rate: float = 0.05
+    positive: np.ndarray, unlabelled: np.ndarray, prior: float, taken: float = 0.0, steps: int = 2000, rate: float = 0.05
 ) -> np.ndarray:
     """Weights (the last one constant) that minimise the non-negative risk with logistic loss.
 
     The risk is ``prior * R(positive as 1)`` plus the loss of the unlabelled rows
-    as 0 less that of the share ``prior`` of positives among them; where this
-    difference is negative, the step goes against it instead.
+    as 0 less that of the positives among them; where this difference is
+    negative, the step goes against it instead. ``taken`` is the share of all
+    rows that are known positives and so missing from the unlabelled ones.
     """
+    hidden = max(prior - taken, 0.0)
     positive, unlabelled = (np.column_stack([x, np.ones(len(x))]) for x in (positive, unlabelled))
     weights = np.zeros(positive.shape[1])
     first, second = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
         up, all_up = positive @ weights, unlabelled @ weights
         p, u = 1 / (1 + np.exp(-up)), 1 / (1 + np.exp(-all_up))
-        rest = np.logaddexp(0, all_up).mean() - prior * np.logaddexp(0, up).mean()
-        gradient = u @ unlabelled / len(u) - prior * (p @ positive) / len(p)
+        rest = (1 - taken) * np.logaddexp(0, all_up).mean() - hidden * np.logaddexp(0, up).mean()
+        gradient = (1 - taken) * (u @ unlabelled) / len(u) - hidden * (p @ positive) / len(p)
         gradient = -gradient if rest < 0 else gradient - prior * ((1 - p) @ positive) / len(p)
         gradient[:-1] += 1e-4 * weights[:-1]
         first = 0.9 * first + 0.1 * gradient
@@ -136,7 +138,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score the toxicity of every whole text.
 
     Takes ``doc_id`` and ``text`` and labels with ``doc_id`` and ``toxic`` (0 or
-    1). Confirmed toxic texts and a sample of texts without a label come from
+    1). Confirmed toxic texts and a sample of all others, labelled or not, come from
     outside the held-out third, whose labels also are left out of the class prior. Returns
     one row per input row: ``doc_id``, ``held_out`` and ``score``, the estimated
     probability. Null and empty texts are scored as texts without words. With
@@ -152,8 +154,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     # Both lists of ids are bounded, so they may be broadcast.
     toxic = bounded(known.where("label = 1").select("doc_id"), TOXIC_ROWS, "doc_id")
-    unlabelled = docs.select("doc_id").where(fold(FOLDS) != HELD_OUT).join(labels.select("doc_id"), "doc_id", "left_anti")
-    others = bounded(unlabelled, UNLABELLED_ROWS, "doc_id")
+    usable = docs.select("doc_id").where(fold(FOLDS) != HELD_OUT)
+    others = bounded(usable.join(F.broadcast(toxic), "doc_id", "left_anti"), UNLABELLED_ROWS, "doc_id")
     wanted = toxic.withColumn("toxic", F.lit(True)).union(others.withColumn("toxic", F.lit(False))).distinct()
     sample = stored(docs.select("doc_id", "text").join(F.broadcast(wanted), "doc_id").select("toxic", "text"), "toxicity-sample")
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
@@ -170,6 +172,6 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     inputs, marks = np.array(learned["inputs"].to_pylist()), np.asarray(learned["toxic"].to_pylist(), bool)
     centre, scale = inputs.mean(0), inputs.std(0) + 1e-3
     inputs = (inputs - centre) / scale
-    weights = fit_positive_unlabelled(inputs[marks], inputs[~marks], prior)
+    weights = fit_positive_unlabelled(inputs[marks], inputs[~marks], prior, sizes[0] / usable.count())
     model = session.sparkContext.broadcast((_evidence(*counts, sizes), centre, scale, weights))
     return rows.mapInArrow(_score(model), "doc_id long, held_out boolean, score double")
