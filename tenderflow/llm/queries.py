@@ -18,10 +18,12 @@ from tenderflow.llm.near_duplicates import near_duplicates
 from tenderflow.llm.neighbours import nearest_neighbours
 from tenderflow.llm.packing import pack_documents
 from tenderflow.llm.quality import quality_scores
+from tenderflow.llm.ranked_search import best_documents
 from tenderflow.llm.repeated_passages import remove_repeated_passages
 from tenderflow.llm.secrets import find_secrets
 from tenderflow.llm.toxicity import toxicity_scores
 from tenderflow.llm.web_archives import read_packages, write_packages
+from tenderflow.llm.whitening import whiten
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -95,3 +97,23 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every key-like string of every document and whether it is a secret, by digest."""
     found = find_secrets(_table(spark, folder, "documents"))
     return found.select("doc_id", "place", F.length("value").alias("length"), F.sha2("value", 256).alias("sha256"), "score", "is_secret")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first four whitened components of every embedding, one row for each."""
+    white = whiten(_table(spark, folder, "embeddings"))
+    parts = white.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "part"))
+    return parts.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        "n",
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "part.whitened",
+        "part.explained",
+        "identity_error",
+    )
+
+
+def documents_for_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
