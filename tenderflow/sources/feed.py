@@ -10,59 +10,91 @@ used response is not a usable notice page.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tenderflow.functions.checks import require
 from tenderflow.operators.filters import posted_window
 from tenderflow.operators.reshape import conform_schema, flatten_struct, underscored
-from tenderflow.schemas import FEED_RESPONSE, NOTICE_TEXT_FIELDS, REQUESTED_PTYPES
+from tenderflow.schemas import FEED_NOTICE, NOTICE_TEXT_FIELDS, REQUESTED_PTYPES
 
 SLOT = ("batch_day", "ptype", "page_no")
 
 USABLE_VERDICTS = ("ok", "empty")
 
-# Only the length of the notice array is needed to classify a page; reading
-# its elements as raw text avoids decoding every notice twice.
-_DATA_AS_TEXT = T.StructType(
-    [T.StructField("opportunitiesData", T.ArrayType(T.StringType(), True), True)]
-)
+# A number with a fraction or an exponent, which a parser would write in another way.
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:[.][0-9]+)?(?:[eE][-+]?[0-9]+)?"
+_ALTERED_NUMBER = r"[:,\[]\s*-?[0-9]+[.eE]"
 
-# Contacts stay text at first, so that one bad contact does not void the others.
-_FEED_NOTICE = FEED_RESPONSE["opportunitiesData"].dataType.elementType
-_CONTACT = _FEED_NOTICE["pointOfContact"].dataType.elementType
-_NOTICE_AS_TEXT = T.StructType(
-    [
-        T.StructField(f.name, T.ArrayType(T.StringType())) if f.name == "pointOfContact" else f
-        for f in _FEED_NOTICE
-    ]
-)
 
+def _numbers_quoted(body: Column) -> Column:
+    """A response with its numbers as strings, so that their digits stay as they were sent.
 
-def page_verdict(status: Column | str = "status", body: Column | str = "body") -> Column:
-    """Classify a response: error_status, malformed, no_data, empty or ok."""
-    status = F.col(status) if isinstance(status, str) else status
-    body = F.col(body) if isinstance(body, str) else body
-    # As the only element of an array, a body with text after its object counts as broken.
-    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
-    is_object = F.json_object_keys(body).isNotNull() & F.coalesce(alone, F.lit(False))
-    n = F.size(F.from_json(body, _DATA_AS_TEXT).getField("opportunitiesData"))
+    Control characters stand for escaped signs meanwhile; valid JSON has none of them.
+    """
+    escapes = [("\\\\", "\x01"), ('\\"', "\x02")]
+    text = body
+    for escaped, mark in escapes:
+        text = F.replace(text, F.lit(escaped), F.lit(mark))
+    # Every second part stands in quotes.
+    parts = F.transform(
+        F.split(text, '"'), lambda part, i: F.when(i % 2 == 1, part).otherwise(F.regexp_replace(part, _NUMBER, '"$0"'))
+    )
+    text = F.array_join(parts, '"')
+    for escaped, mark in escapes:
+        text = F.replace(text, F.lit(mark), F.lit(escaped))
+    return F.when(body.rlike(_ALTERED_NUMBER) & ~body.rlike("[\x01\x02]"), text).otherwise(body)
+
+
+def _read(status: Column, body: Column, element: str) -> Column:
+    """A response as an array with its object, whose notice array is read as elements of a type.
+
+    The body is parsed as the only element of an array, so that text after its object
+    counts as broken. What can't be read as the type is null.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit("["), _numbers_quoted(body), F.lit("]")))
+    whole = F.try_variant_get(parsed, "$", f"array<struct<opportunitiesData:array<{element}>>>")
+    return F.when(status == 200, whole)
+
+
+def _verdict(status: Column, read: Column) -> Column:
+    data = F.get(read, 0)["opportunitiesData"]
     return (
         F.when(status.isNull() | (status != 200), F.lit("error_status"))
-        .when(body.isNull() | ~is_object, F.lit("malformed"))
-        .when(n.isNull() | (n < 0), F.lit("no_data"))
-        .when(n == 0, F.lit("empty"))
+        .when(read.isNull() | (F.size(read) != 1) | F.get(read, 0).isNull(), F.lit("malformed"))
+        .when(data.isNull(), F.lit("no_data"))
+        .when(F.size(data) == 0, F.lit("empty"))
         .otherwise(F.lit("ok"))
     )
 
 
-def page_notice_count(body: Column | str = "body") -> Column:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a costly value, which is computed once however often it occurs there."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def page_judgement(status: Column | str = "status", body: Column | str = "body") -> Column:
+    """The verdict on a response, and how many elements a usable one has, as ``verdict`` and ``n``.
+
+    Verdicts are error_status, malformed, no_data, empty and ok.
+    """
+    status = F.col(status) if isinstance(status, str) else status
     body = F.col(body) if isinstance(body, str) else body
-    n = F.size(F.from_json(body, _DATA_AS_TEXT).getField("opportunitiesData"))
-    return F.when(n >= 0, n).cast("int")
+
+    def judge(read: Column) -> Column:
+        n = F.size(F.get(read, 0)["opportunitiesData"])
+        verdict = _verdict(status, read)
+        return F.struct(verdict.alias("verdict"), F.when(verdict.isin(*USABLE_VERDICTS), n).alias("n"))
+
+    # Only the length matters here, so the elements are read as the smallest type.
+    return _once(_read(status, body, "boolean"), judge)
+
+
+def page_verdict(status: Column | str = "status", body: Column | str = "body") -> Column:
+    """Classify a response: error_status, malformed, no_data, empty or ok."""
+    return page_judgement(status, body)["verdict"]
 
 
 def _latest_order() -> Column:
@@ -108,20 +140,19 @@ def feed_page_validation(pages: DataFrame) -> DataFrame:
         *SLOT,
         "page_id",
         "fetched_at",
-        page_verdict().alias("verdict"),
-        page_notice_count().alias("n_notices_raw"),
-    )
+        page_judgement().alias("judgement"),
+    ).select(*SLOT, "page_id", "fetched_at", "judgement.verdict", F.col("judgement.n").alias("n_notices"))
     latest = verdicts.groupBy(*SLOT).agg(F.max(_latest_order()).alias("_latest"))
     judged = verdicts.join(latest, list(SLOT), "inner").select(
         "page_id",
         "verdict",
-        "n_notices_raw",
+        "n_notices",
         (_latest_order() == F.col("_latest")).alias("latest"),
     )
     return judged.select(
         "page_id",
         "verdict",
-        F.when(F.col("verdict").isin(*USABLE_VERDICTS), F.col("n_notices_raw")).cast("int").alias("n_notices"),
+        "n_notices",
         "latest",
         (F.col("latest") & ~F.col("verdict").isin(*USABLE_VERDICTS)).alias("blocking"),
     )
@@ -158,27 +189,20 @@ def response_unnest(used: DataFrame) -> DataFrame:
     row (or a contact) of nulls and leaves its neighbours alone. Any bad used
     response fails the job when the result is evaluated.
     """
-    verdict = page_verdict()
-    message = F.concat(
-        F.lit("bad feed response "),
-        F.col("page_id").cast("string"),
-        F.lit(": "),
-        verdict,
-    )
-    checked = used.where(require(verdict.isin(*USABLE_VERDICTS), message))
-    elements = checked.select(
-        *SLOT, F.posexplode(F.from_json("body", _DATA_AS_TEXT).getField("opportunitiesData")).alias("page_pos", "_text")
-    )
-    contacts = F.transform("_n.pointOfContact", lambda c: F.from_json(c, _CONTACT))
-    decoded = elements.withColumn("_n", F.from_json("_text", _NOTICE_AS_TEXT))
-    return decoded.select(
-        *SLOT,
-        F.col("page_pos").cast("int").alias("page_pos"),
-        *[
-            contacts.alias(f.name) if f.name == "pointOfContact" else F.col("_n").getField(f.name).alias(f.name)
-            for f in _NOTICE_AS_TEXT
-        ],
-    )
+    return _notices(used, list(SLOT), FEED_NOTICE)
+
+
+def _notices(pages: DataFrame, keep: list[str], fields: T.StructType) -> DataFrame:
+    """The notices of pages with their 0-based ``page_pos`` and the columns ``keep`` of their page."""
+
+    def usable(read: Column) -> Column:
+        verdict = _verdict(F.col("status"), read)
+        message = F.concat(F.lit("bad feed response "), F.col("page_id").cast("string"), F.lit(": "), verdict)
+        return F.when(verdict.isin(*USABLE_VERDICTS), F.get(read, 0)["opportunitiesData"]).otherwise(F.raise_error(message))
+
+    data = _once(_read(F.col("status"), F.col("body"), fields.simpleString()), usable)
+    elements = pages.select(*keep, F.posexplode(data).alias("page_pos", "_notice"))
+    return elements.select(*keep, F.col("page_pos").cast("int").alias("page_pos"), "_notice.*")
 
 
 def as_landed_notices(decoded: DataFrame) -> DataFrame:

@@ -94,6 +94,18 @@ def test_one_bad_element_leaves_its_neighbours(spark):
     assert [c and c.email for c in contacts] == [None, "a@b.gov", "c@d.gov"]
 
 
+def test_values_stay_as_sent_and_texts_are_no_notices(spark):
+    # Made-up damage: notices and contacts sent as JSON inside a text, and numbers of many forms.
+    notice = r'{"title": 1.10, "naicsCode": 1e3, "office": "a \\\\\" 2.50, [3.0", "active": -0.0, "type": 12, "officeAddress": {"zipcode": 0.50}}'
+    body = rf'{{"opportunitiesData": ["{{\"title\": \"x\"}}", {notice}, {{"pointOfContact": ["{{\"email\": \"a@b\"}}", {{"email": 1.0}}]}}]}}'
+    used = feed.notice_feed_scan(_with_page(spark, fixture_pages(spark), "k", 200, body)).where("ptype = 'k'")
+    text, sent, contacts = sorted(feed.response_unnest(used).collect(), key=lambda r: r.page_pos)
+    assert text.title is None and text.pointOfContact is None
+    assert [sent.title, sent.naicsCode, sent.office, sent.active, sent.type] == ["1.10", "1e3", 'a \\\\" 2.50, [3.0', "-0.0", "12"]
+    assert sent.officeAddress.zipcode == "0.50"
+    assert [c and c.email for c in contacts.pointOfContact] == [None, "1.0"]
+
+
 @pytest.mark.parametrize(
     "body, verdict",
     [
@@ -101,9 +113,14 @@ def test_one_bad_element_leaves_its_neighbours(spark):
         ('{"opportunitiesData": [{}]}{"opportunitiesData": [{}]}', "malformed"),
         ('{"opportunitiesData": [{}]}, {}', "malformed"),
         ('{"opportunitiesData": [{}]}\n', "ok"),
+        ("{'opportunitiesData': []}", "malformed"),
+        ('{"opportunitiesData": [{"a": 01.5}]}', "malformed"),
+        ('[{"opportunitiesData": []}]', "malformed"),
+        ('{"opportunitiesData": "[]"}', "no_data"),
+        ('{"opportunitiesData": [1.5, "b"]}', "ok"),
     ],
 )
-def test_text_after_the_object_is_malformed(spark, body, verdict):
+def test_only_one_strict_json_object_is_a_page(spark, body, verdict):
     row = spark.createDataFrame([(200, body)], "status int, body string").select(feed.page_verdict().alias("v")).first()
     assert row.v == verdict
 
