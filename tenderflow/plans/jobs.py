@@ -24,7 +24,8 @@ from tenderflow.schemas import (
 from tenderflow.session import fresh_folder
 from tenderflow.sources import feed, sinks
 from tenderflow.sources.snapshots import SnapshotStore
-from tenderflow.sources.tables import read_table
+from tenderflow.sources.tables import read_table, table_path
+from tenderflow.streaming import FeedLanding
 
 # The standard reporting run: run date, and the posting day it loads.
 RUN_DATE = "2026-11-19"
@@ -401,6 +402,18 @@ def feed_page_validation(spark: SparkSession, root: str) -> DataFrame:
     return verdicts
 
 
+def land_feed_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The notices of the latest usable response of every page; bad ones are set aside.
+
+    Pages without a usable response are written beside the landed notices.
+    """
+    work = fresh_folder(spark, "feed-landing")
+    landing = FeedLanding(spark, table_path(root, "feed_pages"), f"{work}/landed", f"{work}/checkpoint")
+    landing.start().awaitTermination()
+    landing.unanswered().write.parquet(f"{work}/unanswered")
+    return landing.notices()
+
+
 def opportunities_by_number_history(spark: SparkSession, root: str) -> DataFrame:
     return reports.opportunities_by_number_history(_notices(spark, root))
 

@@ -189,11 +189,14 @@ def response_unnest(used: DataFrame) -> DataFrame:
     row (or a contact) of nulls and leaves its neighbours alone. Any bad used
     response fails the job when the result is evaluated.
     """
-    return _notices(used, list(SLOT), FEED_NOTICE)
+    return decoded_notices(used, list(SLOT), FEED_NOTICE)
 
 
-def _notices(pages: DataFrame, keep: list[str], fields: T.StructType) -> DataFrame:
-    """The notices of pages with their 0-based ``page_pos`` and the columns ``keep`` of their page."""
+def decoded_notices(pages: DataFrame, keep: list[str | Column], fields: T.StructType) -> DataFrame:
+    """The notices of pages: the columns ``keep`` of their page, their 0-based ``page_pos`` and their ``fields``.
+
+    Fails on a bad response.
+    """
 
     def usable(read: Column) -> Column:
         verdict = _verdict(F.col("status"), read)
@@ -202,7 +205,8 @@ def _notices(pages: DataFrame, keep: list[str], fields: T.StructType) -> DataFra
 
     data = _once(_read(F.col("status"), F.col("body"), fields.simpleString()), usable)
     elements = pages.select(*keep, F.posexplode(data).alias("page_pos", "_notice"))
-    return elements.select(*keep, F.col("page_pos").cast("int").alias("page_pos"), "_notice.*")
+    place = F.col("page_pos").cast("int").alias("page_pos")
+    return elements.select(*[c for c in elements.columns if c not in ("page_pos", "_notice")], place, "_notice.*")
 
 
 def as_landed_notices(decoded: DataFrame) -> DataFrame:
