@@ -11,8 +11,11 @@ bucket emits more than ``rows_per_task`` rows. Each left row goes to one bucket
 row-wise and is copied across the right side's buckets, and vice versa, so
 every pair still meets exactly once.
 
-The buckets of the hot keys are part of the plan: nothing is collected, and
-every size of input runs the same plan.
+The hot keys are looked up on both sides before these are split, and must not
+meet in one task there either. So ``hot_keys`` stores them as a table first. It
+holds few rows, and Spark knows its size: it is sent to all tasks where it is
+small, and where it is not, Spark splits the rows of a hot key in the lookup as in
+any skewed join. Nothing is collected, and every size of input runs the same plan.
 """
 
 from __future__ import annotations
@@ -23,11 +26,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderflow.sources.tables import stored
+
 DEFAULT_ROWS_PER_TASK = 1_000_000
 
 _SA, _SB, _SI, _SJ = "_salt_a", "_salt_b", "_salt_i", "_salt_j"
 
 
+def hot_keys(stats: DataFrame, rows: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """The rows of ``stats`` whose count ``rows`` is more than one task should make, stored."""
+    return stored(stats.where(F.col(rows) > rows_per_task), "hot-keys")
+
+
 def fanout_buckets(
     stats: DataFrame,
     keys: Sequence[str],
@@ -38,7 +48,8 @@ def fanout_buckets(
 ) -> DataFrame:
     """Bucket counts ``(_salt_a, _salt_b)`` for the keys whose join output is hot.
 
-    ``stats`` holds one row per key with the row counts of both join sides.
+    ``stats`` holds one row per key with the row counts of both join sides, for all
+    keys or, from ``hot_keys``, for those that may be hot.
     For a left outer join only the left side may be split (splitting the right
     would duplicate unmatched left rows), so ``_salt_b`` is 1.
     """
@@ -97,26 +108,23 @@ def salted_join(
     if buckets is None:
         return left.join(right, list(on), how)
     parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sa = F.coalesce(F.col(_SA), F.lit(1))
-    sb = F.coalesce(F.col(_SB), F.lit(1))
-    lhs = (
-        left.join(buckets, list(on), "left")
-        .withColumn(_SI, F.pmod(F.xxhash64(*[F.col(c) for c in left_id]), sa.cast("long")).cast("int"))
-        .withColumn(_SJ, F.explode(F.sequence(F.lit(0), sb - 1)))
-        .drop(_SA, _SB)
-    )
-    rhs = (
-        right.join(buckets, list(on), "left")
-        .withColumn(_SJ, F.pmod(F.xxhash64(*[F.col(c) for c in right_id]), sb.cast("long")).cast("int"))
-        .withColumn(_SI, F.explode(F.sequence(F.lit(0), sa - 1)))
-        .drop(_SA, _SB)
-    )
     keys = [*on, _SI, _SJ]
-    lhs = lhs.repartition(parts, *keys)
-    rhs = rhs.repartition(parts, *keys)
+    lhs = dealt(left, on, buckets, left_id, _SI, _SJ).repartition(parts, *keys)
+    rhs = dealt(right, on, buckets, right_id, _SJ, _SI).repartition(parts, *keys)
     return lhs.join(rhs, keys, how).drop(_SI, _SJ)
 
 
+def dealt(side: DataFrame, on: Sequence[str], buckets: DataFrame, row_id: Sequence[str], own: str, other: str) -> DataFrame:
+    """One side of a salted join: each row in a bucket ``own``, repeated for every bucket ``other``."""
+    counts = {_SI: F.coalesce(F.col(_SA), F.lit(1)), _SJ: F.coalesce(F.col(_SB), F.lit(1))}
+    return (
+        side.join(buckets, list(on), "left")
+        .withColumn(own, F.pmod(F.xxhash64(*[F.col(c) for c in row_id]), counts[own].cast("long")).cast("int"))
+        .withColumn(other, F.explode(F.sequence(F.lit(0), counts[other] - 1)))
+        .drop(_SA, _SB)
+    )
+
+
 def heavy_hitters(df: DataFrame, column: str, min_share: float) -> DataFrame:
     """Values of ``column`` whose share of the non-null rows is at least ``min_share``.
 

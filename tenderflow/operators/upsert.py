@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderflow.functions.text import email_key
-from tenderflow.operators.skew import fanout_buckets, salted_join
+from tenderflow.operators.skew import fanout_buckets, hot_keys, salted_join
 from tenderflow.schemas import (
     CONTACT_COLUMNS,
     OPPORTUNITY_STORED_COLUMNS,
@@ -34,6 +34,14 @@ from tenderflow.schemas import (
 KEY = "_key"
 
 
+def _key_or_own(key: Column, rows: DataFrame) -> Column:
+    """The key, or for a row without one a key of its own that matches nothing.
+
+    Rows without a key would otherwise all meet in one task of a join.
+    """
+    return F.coalesce(key, F.concat(F.lit("\n"), F.xxhash64(*rows.columns).cast("string")))
+
+
 def _last_per_key(batch: DataFrame, key: Column, columns) -> DataFrame:
     """The last row of each key by (loaded_day, _ord); rows with a null key are skipped."""
     keyed = batch.withColumn(KEY, key).where(F.col(KEY).isNotNull())
@@ -89,7 +97,7 @@ def apply_contact_decisions(target: DataFrame, decisions: DataFrame) -> DataFram
     written = decisions.where(F.col("action").isin("update", "insert"))
     replaced = written.where(F.col("action") == "update").select(KEY)
     kept = (
-        target.withColumn(KEY, email_key("EmailAddress"))
+        target.withColumn(KEY, _key_or_own(email_key("EmailAddress"), target))
         .join(replaced, KEY, "left_anti")
         .select(*TARGET_CONTACT_COLUMNS)
     )
@@ -180,10 +188,8 @@ def link_to_contacts(opportunities: DataFrame, contacts: DataFrame) -> DataFrame
         .groupBy(email_key("EmailAddress").alias(KEY))
         .agg(F.min("EmailAddress").alias("linked_email"))
     )
-    # Rows without an e-mail get keys of their own that match nothing, and those of
-    # a busy mailbox are split, so that neither meet in one task.
-    alone = F.concat(F.lit("\n"), F.xxhash64(*opportunities.columns).cast("string"))
-    keyed = opportunities.withColumn(KEY, F.coalesce(email_key("primary_email"), alone))
-    counts = keyed.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
+    keyed = opportunities.withColumn(KEY, _key_or_own(email_key("primary_email"), opportunities))
+    # Those of a busy mailbox are split, so that they don't meet in one task either.
+    counts = hot_keys(keyed.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n")), "_n").withColumn("_one", F.lit(1))
     buckets = fanout_buckets(counts, [KEY], "_n", "_one", "left")
     return salted_join(keyed, by_key, [KEY], "left", buckets, opportunities.columns, [KEY]).drop(KEY)

@@ -64,7 +64,7 @@ def dedup_first(notices: DataFrame, run_date: str | dt.date) -> DataFrame:
 def join_primary(notices: DataFrame, run_date: str | dt.date) -> DataFrame:
     """Pairs of a kept notice and a valid primary mention of its group (ids only)."""
     frames = frames_for_run(notices, run_date)
-    buckets = fanout_buckets(frames.stats, nm.GROUP, "n_notices", "n_primary", "inner")
+    buckets = fanout_buckets(frames.hot_groups(), nm.GROUP, "n_notices", "n_primary", "inner")
     pairs = salted_join(
         frames.notices.select(*nm.GROUP, "_nord", "notice_id"),
         frames.primaries.select(*nm.GROUP, "_pord", "primary_notice_id", "primary_contact_pos"),
@@ -111,11 +111,13 @@ def union_batches(notices: DataFrame) -> DataFrame:
 def load_counts(notices: DataFrame, run_date: str | dt.date) -> DataFrame:
     """Rows a day's run sends: unique contacts, and opportunities with duplicates.
 
+    Every valid primary mention stands in a kept notice, so its address is sent.
     The opportunity count is the sum of ``n_notices * n_primary * max(n_secondary, 1)``
     over the day's groups, so it is known without producing the rows.
     """
     frames = frames_for_run(notices, run_date)
-    contacts = nm.unique_contact_rows(frames).agg(F.count(F.lit(1)).alias("rows_sent"))
+    addresses = frames.primaries.select("batch_day", "primary_email").distinct()
+    contacts = addresses.agg(F.count(F.lit(1)).alias("rows_sent"))
     opps = frames.stats.agg(F.coalesce(F.sum("n_rows"), F.lit(0)).cast("long").alias("rows_sent"))
     return contacts.select(F.lit("contacts").alias("dataset"), "rows_sent").unionByName(
         opps.select(F.lit("opportunities").alias("dataset"), "rows_sent")

@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,7 @@ from tenderflow.operators.reshape import type_rank
 from tenderflow.operators.skew import (
     DEFAULT_ROWS_PER_TASK,
     fanout_buckets,
+    hot_keys,
     salted_join,
 )
 from tenderflow.schemas import (
@@ -68,6 +69,17 @@ class NoticeFrames:
     secondaries: DataFrame
     stats: DataFrame
     null_keys_match: bool
+    _hot: dict[int, DataFrame] = field(default_factory=dict, repr=False, compare=False)
+
+    def hot_groups(self, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+        """The groups with more opportunity rows than a task should make, with their counts.
+
+        No join of a group makes more rows than the opportunities do, so this one table,
+        stored once a run, serves them all.
+        """
+        if rows_per_task not in self._hot:
+            self._hot[rows_per_task] = hot_keys(self.stats, "n_rows", rows_per_task)
+        return self._hot[rows_per_task]
 
 
 def _valid_role(c: Column, role: str) -> Column:
@@ -161,17 +173,18 @@ def contact_combos(frames: NoticeFrames, rows_per_task: int | None = DEFAULT_ROW
     A group without secondaries gets one row of nulls in their place, so one
     inner join serves all groups and may split either side.
     """
-    counts = frames.stats.withColumn("n_secondary", F.greatest("n_secondary", F.lit(1)))
     none = frames.stats.where("n_secondary = 0").select(*GROUP)
-    return salted_join(
-        frames.primaries,
-        frames.secondaries.unionByName(none, allowMissingColumns=True),
-        GROUP,
-        "inner",
-        fanout_buckets(counts, GROUP, "n_primary", "n_secondary", "inner", rows_per_task) if rows_per_task else None,
-        ["_pord"],
-        ["_sord"],
-    )
+    secondaries = frames.secondaries.unionByName(none, allowMissingColumns=True)
+    buckets = None
+    if rows_per_task:
+        counts = frames.hot_groups(rows_per_task).withColumn("n_secondary", F.greatest("n_secondary", F.lit(1)))
+        buckets = fanout_buckets(counts, GROUP, "n_primary", "n_secondary", "inner", rows_per_task)
+    return salted_join(frames.primaries, secondaries, GROUP, "inner", buckets, ["_pord"], ["_sord"])
+
+
+def opportunity_buckets(frames: NoticeFrames, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """Into how many buckets the opportunity join splits the notices and contact pairs of each hot group."""
+    return fanout_buckets(frames.hot_groups(rows_per_task), GROUP, "n_notices", "n_combos", "inner", rows_per_task)
 
 
 def opportunity_rows(frames: NoticeFrames, rows_per_task: int | None = DEFAULT_ROWS_PER_TASK) -> DataFrame:
@@ -182,9 +195,7 @@ def opportunity_rows(frames: NoticeFrames, rows_per_task: int | None = DEFAULT_R
     join. Hot groups are split by predicted output size.
     """
     combos = contact_combos(frames, rows_per_task)
-    buckets = (
-        fanout_buckets(frames.stats, GROUP, "n_notices", "n_combos", "inner", rows_per_task) if rows_per_task else None
-    )
+    buckets = opportunity_buckets(frames, rows_per_task) if rows_per_task else None
     rows = salted_join(frames.notices, combos, GROUP, "inner", buckets, ["_nord"], ["_pord", "_sord"])
     return rows.withColumn("_rank", type_rank("ptype"))
 
@@ -217,16 +228,20 @@ def _first_notice(frames: NoticeFrames, agg=F.min, payload=_WHOLE_NOTICE) -> Dat
     return frames.notices.groupBy(*GROUP).agg(agg(F.struct("_nord", *payload)).alias("_n"))
 
 
-def primary_candidates(frames: NoticeFrames, payload=_WHOLE_NOTICE) -> DataFrame:
+def primary_candidates(frames: NoticeFrames, payload=_WHOLE_NOTICE, secondary: bool = False) -> DataFrame:
     """One row per (group, valid primary mention), carrying the group's first notice.
 
     Among the opportunity rows of a primary mention, the first in feed order
     is always the one with its group's first notice, so this frame holds every
-    candidate for "first row of an address" with no fan-out.
+    candidate for "first row of an address" with no fan-out. With ``secondary``
+    it carries the group's first secondary mention too, if there is one.
     """
     first = _first_notice(frames, F.min, payload)
+    if secondary:
+        # One row a group on both sides, so no number is hot here.
+        first = first.join(_first_secondary(frames), list(GROUP), "left")
     # The contacts of a very common number meet its first notice in several tasks.
-    buckets = fanout_buckets(frames.stats.withColumn("_one", F.lit(1)), GROUP, "n_primary", "_one")
+    buckets = fanout_buckets(frames.hot_groups().withColumn("_one", F.lit(1)), GROUP, "n_primary", "_one")
     rows = salted_join(frames.primaries, first, GROUP, "inner", buckets, ["_pord"], GROUP)
     return rows.withColumn("_rank", type_rank("ptype"))
 
@@ -244,7 +259,7 @@ def first_rows_by_email(frames: NoticeFrames) -> DataFrame:
     an ordered struct, which Spark pre-aggregates on the map side, so a
     mailbox listed on a large share of notices never lands in one task whole.
     """
-    cand = primary_candidates(frames).join(_first_secondary(frames), list(GROUP), "left")
+    cand = primary_candidates(frames, secondary=True)
     order = F.struct(
         F.col("_rank"),
         F.col("_n._nord").alias("n"),

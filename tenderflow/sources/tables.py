@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tenderflow.schemas import TABLE_SCHEMAS
+from tenderflow.session import fresh_folder
 
 
 def table_path(root: str, name: str) -> str:
@@ -35,6 +36,13 @@ def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
         return spark.createDataFrame([], schema)
 
 
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """Write a table into a new shared folder and read it back, so that it is computed once and its size is known."""
+    folder = fresh_folder(frame.sparkSession, purpose)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def read_notices(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "notices")
 

@@ -108,3 +108,50 @@ def test_links_keep_rows_without_an_address_and_of_a_busy_one(spark):
     contacts = spark.createDataFrame([("busy@X.gov",), ("BUSY@x.gov",), (None,)], "EmailAddress string")
     linked = {r.solicitationNumber: r.linked_email for r in link_to_contacts(opportunities, contacts).collect()}
     assert linked == {n: "BUSY@x.gov" if e and e.startswith("Busy") else None for n, e in rows}
+
+
+def _rows_by_task(rows):
+    """The most rows of the hot key in one task; all columns are used, so that none is pruned."""
+    counts = rows.where("k = 'hot'").groupBy("task").agg(F.count("*").alias("n"), F.max("wide"), F.max("l")).collect()
+    assert sum(r.n for r in counts) == 30_000
+    return max(r.n for r in counts)
+
+
+def test_no_task_holds_all_rows_of_a_hot_number(spark):
+    from tenderflow.operators.skew import dealt, hot_keys
+
+    # Half of all rows have one number; with broadcasts off, the lookup of hot keys is a shuffled join.
+    left = spark.range(60_000, numPartitions=8).selectExpr("if(id % 2 = 0, 'hot', string(id)) AS k", "id AS l", "sha2(string(id), 256) AS wide")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        stats = left.groupBy("k").agg(F.count("*").alias("nl")).withColumn("nr", F.lit(1))
+        buckets = fanout_buckets(hot_keys(stats, "nl", 2000), ["k"], "nl", "nr", rows_per_task=2000)
+        looked_up = dealt(left, ["k"], buckets, ["l"], "_salt_i", "_salt_j").withColumn("task", F.spark_partition_id())
+        assert _rows_by_task(looked_up) < 15_000
+        right = left.select("k").distinct().withColumn("r", F.lit(1))
+        joined = salted_join(left, right, ["k"], "inner", buckets, ["l"], ["r"])
+        assert _rows_by_task(joined.withColumn("task", F.spark_partition_id())) < 15_000
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_first_rows_by_address_do_not_depend_on_splitting(spark, sf001, monkeypatch):
+    from tenderflow.plans import daily, notices
+    from tenderflow.sources.tables import read_table
+
+    table = read_table(spark, sf001, "notices")
+    plain = sorted(map(tuple, daily.dedup_first(table, "2026-11-19").collect()), key=repr)
+    monkeypatch.setattr(notices.NoticeFrames.hot_groups, "__defaults__", (1,))
+    monkeypatch.setattr(notices.fanout_buckets, "__defaults__", ("inner", 1))
+    split = sorted(map(tuple, daily.dedup_first(table, "2026-11-19").collect()), key=repr)
+    assert split == plain and plain
