@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderflow.functions.text import email_key
+from tenderflow.functions.text import email_key, has_at_sign
 from tenderflow.operators.skew import fanout_buckets, hot_keys, salted_join
 from tenderflow.schemas import (
     CONTACT_COLUMNS,
@@ -129,6 +129,26 @@ def multi_match_keys(target: DataFrame) -> DataFrame:
     )
 
 
+def merge_same_contacts(contacts: DataFrame) -> DataFrame:
+    """One row for each address, ignoring case, so that later loads can update it.
+
+    The row loaded last stays, whole. Of several, that with the smallest values in column
+    order stays, nulls coming last. Rows without an ``@`` in their address
+    identify nobody and all stay.
+    """
+    known = has_at_sign("EmailAddress")
+    newest_first = F.datediff(F.lit("1970-01-01").cast("date"), "loaded_day")
+    order = [newest_first.isNull(), newest_first]
+    for column in CONTACT_COLUMNS:
+        order += [F.col(column).isNull(), F.col(column)]
+    keys = [part.alias(f"_{k}") for k, part in enumerate(order)]
+    first = contacts.where(known).groupBy(email_key("EmailAddress")).agg(
+        F.min(F.struct(*keys, *TARGET_CONTACT_COLUMNS)).alias("_row")
+    )
+    merged = first.select(*[F.col(f"_row.{c}").alias(c) for c in TARGET_CONTACT_COLUMNS])
+    return merged.unionByName(contacts.where(~known).select(*TARGET_CONTACT_COLUMNS))
+
+
 # --------------------------------------------------------------------------
 # Opportunities
 # --------------------------------------------------------------------------

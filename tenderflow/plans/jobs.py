@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderflow.functions import records, text
+from tenderflow.functions.dates import batch_day_of
 from tenderflow.operators import filters, mapping, reshape, upsert
-from tenderflow.plans import daily, reports, sync
+from tenderflow.plans import audits, daily, reports, sync
 from tenderflow.plans import notices as nm
 from tenderflow.schemas import (
     CONTACT_COLUMNS,
@@ -24,7 +25,7 @@ from tenderflow.schemas import (
 from tenderflow.session import fresh_folder
 from tenderflow.sources import feed, sinks
 from tenderflow.sources.snapshots import SnapshotStore
-from tenderflow.sources.tables import read_table, table_path
+from tenderflow.sources.tables import read_table, stored, table_path
 from tenderflow.streaming import FeedLanding
 
 # The standard reporting run: run date, and the posting day it loads.
@@ -35,6 +36,8 @@ OPPORTUNITY_SPEC = 72
 POSTED_WINDOW = ("2026-11-10", "2026-11-16")
 FEED_WINDOW = ("2026-11-11", "2026-11-20")
 BATCH_SIZE = 1000
+# Most joined rows of a bucket in the packaged report on how joins are split.
+BUCKET_ROWS = 20
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -102,12 +105,20 @@ def _targets(spark, root):
     )
 
 
-def daily_sync(spark: SparkSession, root: str) -> DataFrame:
+def _daily_sync(spark: SparkSession, root: str) -> sync.SyncResult:
     contacts, opps, specs, catalog = _targets(spark, root)
-    result = sync.daily_sync(
+    return sync.daily_sync(
         _notices(spark, root), contacts, opps, specs, catalog, RUN_DATE, _store(spark, "daily-sync"), OPPORTUNITY_SPEC
     )
-    return sync.linked_opportunities(result)
+
+
+def daily_sync(spark: SparkSession, root: str) -> DataFrame:
+    return sync.linked_opportunities(_daily_sync(spark, root))
+
+
+def outreach_digest(spark: SparkSession, root: str) -> DataFrame:
+    """After the daily run, what to write to each contact about."""
+    return sync.outreach_digest(_daily_sync(spark, root), batch_day_of(RUN_DATE))
 
 
 def backfill_sync(spark: SparkSession, root: str) -> DataFrame:
@@ -179,6 +190,53 @@ def unlinked_opportunities(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# --- care of the targets -----------------------------------------------------
+
+
+def _contacts_and_opportunities(spark, root):
+    return _notices(spark, root), _t(spark, root, "target_contacts"), _t(spark, root, "target_opportunities")
+
+
+def target_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return audits.target_reconciliation(*_contacts_and_opportunities(spark, root))
+
+
+def target_repair_upload(spark: SparkSession, root: str) -> DataFrame:
+    """The records to send again; they are also written as upload files, contacts first."""
+    sent = []
+    for name, compared in zip(
+        ("contacts", "opportunities"), audits.reconciled_targets(*_contacts_and_opportunities(spark, root)), strict=True
+    ):
+        rows = stored(audits.repairs(compared), f"{name}-to-repair")
+        sinks.write_json_arrays(rows.select("expected.*"), fresh_folder(spark, f"{name}-repair-arrays"), BATCH_SIZE)
+        columns = rows.schema["expected"].dataType.fieldNames()
+        record = F.map_from_arrays(F.array(*map(F.lit, columns)), F.array(*[F.col(f"expected.{c}") for c in columns]))
+        sent.append(rows.select(F.lit(name).alias("dataset"), "record_key", "loaded_day", record.alias("record")))
+    return sent[0].union(sent[1])
+
+
+def target_change_log(spark: SparkSession, root: str) -> DataFrame:
+    return audits.target_change_log(_notices(spark, root))
+
+
+def contact_gap_fill(spark: SparkSession, root: str) -> DataFrame:
+    return audits.contact_gap_fill(_notices(spark, root))
+
+
+def contact_snapshot_merge(spark: SparkSession, root: str) -> DataFrame:
+    return _written(upsert.merge_same_contacts(_t(spark, root, "target_contacts")), fresh_folder(spark, "merged-contacts"))
+
+
+def retire_closed_opportunities(spark: SparkSession, root: str) -> DataFrame:
+    """The closed opportunities; they are archived, and a snapshot without them is written."""
+    opportunities = _t(spark, root, "target_opportunities")
+    judged = stored(audits.closing_reasons(opportunities, _notices(spark, root), RUN_DATE), "judged-opportunities")
+    still_open = judged.where(F.col("reason").isNull()).select(*TARGET_OPPORTUNITY_COLUMNS)
+    still_open.write.parquet(fresh_folder(spark, "open-opportunities"))
+    closed = _written(judged.where(F.col("reason").isNotNull()), fresh_folder(spark, "closed-opportunities"))
+    return closed.select("solicitationNumber", "loaded_day", "reason")
+
+
 # --- specs and mappings ------------------------------------------------------
 
 
@@ -402,13 +460,19 @@ def feed_page_validation(spark: SparkSession, root: str) -> DataFrame:
     return verdicts
 
 
+def fanout_salting_plan(spark: SparkSession, root: str) -> DataFrame:
+    return reports.fanout_salting_plan(_notices(spark, root), BUCKET_ROWS)
+
+
 def land_feed_pages(spark: SparkSession, root: str) -> DataFrame:
     """The notices of the latest usable response of every page; bad ones are set aside.
 
     Pages without a usable response are written beside the landed notices.
     """
     work = fresh_folder(spark, "feed-landing")
-    landing = FeedLanding(spark, table_path(root, "feed_pages"), f"{work}/landed", f"{work}/checkpoint")
+    # The pattern also matches a table that is a single file, which a stream can't read by its name.
+    pages = table_path(root, "feed_pages") + "*"
+    landing = FeedLanding(spark, pages, f"{work}/landed", f"{work}/checkpoint")
     landing.start().awaitTermination()
     landing.unanswered().write.parquet(f"{work}/unanswered")
     return landing.notices()

@@ -77,6 +77,20 @@ def batch_fanout_report(notices: DataFrame) -> DataFrame:
     return nm.group_counts(frames_for_days(notices))
 
 
+def fanout_salting_plan(notices: DataFrame, bucket_rows: int) -> DataFrame:
+    """The groups that the opportunity join splits, and into how many buckets.
+
+    ``bucket_rows`` is the most joined rows that a bucket should make on average.
+    """
+    frames = frames_for_days(notices)
+    groups = nm.group_counts(frames).where(F.col("n_rows") > bucket_rows)
+    split = nm.opportunity_buckets(frames, bucket_rows).select(
+        "batch_day", "ptype", nm.group_number().alias("solicitationNumber"), (F.col("_salt_a") * F.col("_salt_b")).alias("n_buckets")
+    )
+    keys = ["batch_day", "ptype", "solicitationNumber"]
+    return groups.select(*keys, "n_rows").join(split, keys)
+
+
 _PAYLOAD = (*NOTICE_TEXT_FIELDS, "uiLink", "officeAddress", "pointOfContact", "noticeId", "description", "resourceLinks")
 
 

@@ -212,6 +212,20 @@ def linked_opportunities(result: SyncResult) -> DataFrame:
     return linked.select("solicitationNumber", "primary_email", "loaded_day", "linked_email")
 
 
+def outreach_digest(result: SyncResult, day: dt.date) -> DataFrame:
+    """For each contact, the opportunities that were loaded for a posting day, by number.
+
+    Opportunities without a link reach nobody and are left out. A contact's list holds
+    one day's opportunities at most, since it is what goes into one message.
+    """
+    loaded = result.opportunities.where(F.col("loaded_day") == F.lit(day))
+    linked = upsert.link_to_contacts(loaded, result.contacts).where(F.col("linked_email").isNotNull())
+    lists = linked.groupBy("linked_email").agg(
+        F.array_sort(F.collect_list(F.struct("solicitationNumber", "title", "uiLink"))).alias("opportunities")
+    )
+    return lists.select("linked_email", F.size("opportunities").cast("long").alias("n_opportunities"), "opportunities")
+
+
 def land_feed_notices(pages: DataFrame, run_date: str | dt.date, folder: str) -> DataFrame:
     """Decode the day's used feed responses once and land them as a table.
 
