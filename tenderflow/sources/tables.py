@@ -7,7 +7,6 @@ that is missing from the data arrives as null instead of breaking the plan.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -28,12 +27,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet table that a job keeps; it is empty until the job first writes."""
-    try:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+    return spark.createDataFrame([], schema)
 
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
