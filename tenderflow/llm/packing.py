@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import sys
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from types import ModuleType
@@ -31,6 +32,8 @@ SHARD_TOKENS = 1 << 20
 SKETCH = 8
 # A token in more than this share of all documents hardly tells them apart.
 FREQUENT = 0.05
+# Documents looked at for each partition to find out where the sketches of all are to be parted.
+PARTITION_SAMPLE = 100
 CACHED_WORDS = 1_000_000
 K1, B = 1.2, 0.75
 PACKED = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -124,22 +127,57 @@ def token_orders(counts: np.ndarray) -> np.ndarray:
     return np.argsort(orders, axis=1).astype(np.uint32)
 
 
+def _sketches(batch: pa.RecordBatch, orders: np.ndarray) -> list[bytes]:
+    """The first token of each document in every order, then its ``number``; sketches compare as bytes."""
+    documents = batch["ids"].to_pylist()
+    ids = np.frombuffer(b"".join(documents), "<u4")
+    starts = np.cumsum([0, *(len(d) // 4 for d in documents[:-1])])
+    firsts = np.column_stack([np.minimum.reduceat(places.take(ids), starts) for places in orders])
+    numbers = batch["number"].to_numpy().astype(">i8").tobytes()
+    return [f.tobytes() + numbers[8 * k : 8 * k + 8] for k, f in enumerate(firsts.astype(">u4"))]
+
+
 def _sketch(orders) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Add the first token of each document in every order; sketches compare as bytes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.RecordBatch.from_arrays([pa.array(_sketches(batch, orders.value), pa.binary())], ["sketch"])
+
+    return run
+
+
+def _deal(orders, borders) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Add the sketch of each document and the part between two borders that it lies in."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            documents = batch["ids"].to_pylist()
-            ids = np.frombuffer(b"".join(documents), "<u4")
-            starts = np.cumsum([0, *(len(d) // 4 for d in documents[:-1])])
-            firsts = np.column_stack([np.minimum.reduceat(places.take(ids), starts) for places in orders.value])
-            yield batch.append_column("sketch", pa.array([f.tobytes() for f in firsts.astype(">u4")], pa.binary()))
+            if batch.num_rows:
+                sketches = _sketches(batch, orders.value)
+                parts = pa.array([bisect_right(borders.value, s) for s in sketches], pa.int32())
+                columns = [batch["doc_id"], batch["ids"], pa.array(sketches, pa.binary()), parts]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "sketch", "part"])
 
     return run
 
 
+def dealt(tokens: DataFrame, counts: np.ndarray) -> DataFrame:
+    """Documents in the order of their sketches, over as many partitions as they are stored in.
+
+    The borders of the partitions come from a sample of the documents, so that only
+    these are sketched twice.
+    """
+    context = tokens.sparkSession.sparkContext
+    orders = context.broadcast(token_orders(counts))
+    rows = tokens.select("doc_id", "ids", F.xxhash64("doc_id").alias("number"))
+    partitions = tokens.rdd.getNumPartitions()
+    share = min(1.0, PARTITION_SAMPLE * partitions / max(int(counts[END_ID]), 1))
+    sample = rows.sample(share, seed=5).mapInArrow(_sketch(orders), "sketch binary").toArrow()
+    known = sorted(sample["sketch"].to_pylist())
+    borders = context.broadcast([known[k * len(known) // partitions] for k in range(1, partitions)] if known else [])
+    parts = rows.mapInArrow(_deal(orders, borders), "doc_id long, ids binary, sketch binary, part int")
+    return parts.repartitionById(partitions, "part").sortWithinPartitions("sketch", "doc_id").select("doc_id", "ids")
+
+
 @dataclass
 class Piece:
     """Tokens of a document from ``start`` on."""
@@ -286,10 +324,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
     tokens = docs.select("doc_id", "text").mapInArrow(_tokenize(definition), "doc_id long, ids binary")
-    # Stored, since counting reads the rows once and dealing by range twice.
+    # Stored, since counting and dealing both read them.
     tokens = stored(tokens, "document-tokens")
     vocabulary = max(Tokenizer.from_str(definition.value).get_vocab().values()) + 1
-    orders = docs.sparkSession.sparkContext.broadcast(token_orders(document_counts(tokens, vocabulary)))
-    tokens = tokens.mapInArrow(_sketch(orders), "doc_id long, ids binary, sketch binary")
-    dealt = tokens.repartitionByRange("sketch", F.xxhash64("doc_id")).sortWithinPartitions("sketch", "doc_id")
-    return dealt.select("doc_id", "ids").mapInArrow(_pack, PACKED)
+    return dealt(tokens, document_counts(tokens, vocabulary)).mapInArrow(_pack, PACKED)

@@ -23,8 +23,13 @@ KEY = "[A-Za-z0-9+/_=-]{16,}"
 # Without author and authority, but with authorization.
 NAMES = "(?:token|secret|passw|credential|api.?key|access.?key|private.?key|auth(?!or(?!i[sz])))"
 CREDENTIAL = f"(?i){NAMES}"
-# A credential name and what stands between it and its value.
-ASSIGNMENT = rf"""(?i:(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]*{NAMES}[A-Za-z0-9_-]*["'`]?[ \t]*[:=]{{1,3}}>?[ \t]*(?:(?:bearer|basic)[ \t]+)?)"""
+# A credential name, the characters around it and what stands between it and its value.
+# Names part a run of characters, so that each run is read once, however long it is.
+ASSIGNMENT = (
+    rf"(?i:(?<![A-Za-z0-9+/_=-])(?:(?!{NAMES})[A-Za-z0-9+/_=-])*+{NAMES}(?:(?!{NAMES})[A-Za-z0-9_-])*+"
+    rf"(?:(?:[+/](?:(?!{NAMES})[A-Za-z0-9+/_-])*+)?{NAMES}(?:(?!{NAMES})[A-Za-z0-9_-])*+)*+"
+    r"""["'`]?[ \t]*+[:=]{1,3}>?[ \t]*+(?:(?:bearer|basic)[ \t]+)?)"""
+)
 QUOTED = "|".join(rf"{q}(?!{q})[^{q}\\\n]*+(?:\\.[^{q}\\\n]*+)*+(?={q})" for q in "\"'`")
 UNQUOTED = r"""[^\s"'`]*[^\s"'`,;.)\]}>]"""
 CANDIDATE = f"({ASSIGNMENT})(?:{QUOTED}|{UNQUOTED})|{KEY}"
@@ -103,6 +108,19 @@ def plain_findings(rows: DataFrame) -> DataFrame:
     return rows.withColumn("label", F.when(secret, 1.0).when(plain, 0.0)).where("label is not null")
 
 
+def training_rows(known: DataFrame) -> DataFrame:
+    """At most ``FIT_ROWS`` candidates of each ``label``, half of them without their surroundings.
+
+    They are chosen by where they stand, so that candidates that look alike don't
+    enter or leave together.
+    """
+    where = ["doc_id", "text_key", "place"]
+    sample = reduce(DataFrame.union, [bounded(known.where(F.col("label") == k), FIT_ROWS, *where) for k in (0.0, 1.0)])
+    alone = F.pmod(F.xxhash64(F.lit("alone"), *where), F.lit(2)) == 0
+    surroundings = [F.when(alone, 0.0).otherwise(F.col(s)).alias(s) for s in SURROUNDINGS]
+    return sample.select("label", *CHARACTERS, *surroundings)
+
+
 def find_secrets(docs: DataFrame, findings: DataFrame | None = None) -> DataFrame:
     """Score every candidate secret of every text.
 
@@ -122,17 +140,12 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None) -> DataFram
     rows = stored(candidates(docs, dictionary(docs)), "secret-candidates")
     known = rows.join(findings.select("doc_id", "place", "label"), ["doc_id", "place"]) if findings is not None else plain_findings(rows)
     features = [*CHARACTERS, *SURROUNDINGS]
-    known = known.select(F.col("label").cast("double").alias("label"), *features)
-    sample = [bounded(known.where(F.col("label") == k), FIT_ROWS, *features) for k in (0.0, 1.0)]
-    sample = stored(reduce(DataFrame.union, sample), "secret-findings")
+    sample = stored(training_rows(known.withColumn("label", F.col("label").cast("double"))), "secret-findings")
     if sample.select("label").distinct().count() < 2:
         rule = (F.col("credential") + F.col("assigned") == 2) & (F.col("digits") > 0)
         return rows.select("doc_id", "place", "value", rule.cast("double").alias("score"), rule.alias("is_secret"), "text_key")
-    alone = sample.where(F.pmod(F.xxhash64(*features), F.lit(2)) == 0)
-    alone = alone.select("label", *CHARACTERS, *(F.lit(0.0).alias(s) for s in SURROUNDINGS))
-    rest = sample.where(F.pmod(F.xxhash64(*features), F.lit(2)) == 1)
     assembler = VectorAssembler(inputCols=features, outputCol="features")
-    forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=3).fit(assembler.transform(rest.union(alone)))
+    forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=3).fit(assembler.transform(sample))
     scored = forest.transform(assembler.transform(rows))
     score = vector_to_array("probability")[1]
     return scored.select("doc_id", "place", "value", score.alias("score"), (score >= 0.5).alias("is_secret"), "text_key")
@@ -151,11 +164,13 @@ def mask_secrets(docs: DataFrame, secrets: DataFrame) -> DataFrame:
     values = values.agg(F.collect_set(long).alias("_values"), F.collect_set("place").alias("_places"))
     longest_first = F.expr("array_sort(_values, (a, b) -> length(b) - length(a))")
     values = values.withColumn("_values", longest_first)
-    rows = docs.join(values, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key")), "left")
+    # Other columns of the documents stay in a struct, where their names can't clash with these.
+    rows = docs.select(F.struct("*").alias("_doc"), F.col("doc_id").alias("_doc_id"), "text", text_key().alias("_text_key"))
+    rows = rows.join(values, F.col("_doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left")
     none = F.array().cast("array<string>")
     shown = F.transform(_found(), lambda c, i: F.concat(c["lead"], F.when(F.array_contains("_places", i), F.lit(MASK)).otherwise(c["value"])))
     between = F.split("text", CANDIDATE, -1)
     in_place = F.array_join(F.transform(between, lambda p, i: F.concat(p, F.coalesce(F.get(shown, i), F.lit("")))), "")
     text = F.when(F.col("_places").isNull(), F.col("text")).otherwise(in_place)
     masked = F.aggregate(F.coalesce("_values", none), text, lambda t, v: F.replace(t, v, F.lit(MASK)))
-    return rows.withColumn("text", masked).select(docs.columns)
+    return rows.select(F.col("_doc").withField("text", masked).alias("_doc")).select("_doc.*")
