@@ -27,7 +27,26 @@ SMOOTHING = 10.0
 # Weight of the words of all languages in the likelihood of each.
 UNSEEN = 0.01
 
-_TAGS = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.S | re.I)
+# Parts of a page whose text is no prose, with what ends each of them.
+_HIDDEN = re.compile(r"<(script|style)\b|<!--", re.I)
+_ENDS = {"script": re.compile(r"</script\s*>", re.I), "style": re.compile(r"</style\s*>", re.I), "": re.compile("-->")}
+_TAG = re.compile(r"<[^<>]*>")
+
+
+def visible_text(html: str) -> str:
+    """A page without tags, comments, scripts and styles. Reads damaged pages once, too."""
+    parts, at, unclosed = [], 0, set()
+    while hidden := _HIDDEN.search(html, at):
+        kind = (hidden[1] or "").lower()
+        end = None if kind in unclosed else _ENDS[kind].search(html, hidden.end())
+        if end:
+            parts += [html[at : hidden.start()], " "]
+            at = end.end()
+        else:
+            unclosed.add(kind)
+            parts.append(html[at : hidden.end()])
+            at = hidden.end()
+    return _TAG.sub(" ", "".join(parts) + html[at:])
 
 
 def _features(words: Words) -> list[np.ndarray]:
@@ -54,7 +73,7 @@ def _likelihoods(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch, "html"):
-                texts = pa.array([_TAGS.sub(" ", h or "") for h in part["html"].to_pylist()], pa.string())
+                texts = pa.array([visible_text(h or "") for h in part["html"].to_pylist()], pa.string())
                 words = Words(texts, lower=True)
                 sums = np.zeros((len(model.value), len(words.starts) + 1))
                 for features in _features(words):
