@@ -27,9 +27,10 @@ from tenderflow.llm.words import Words, chunks, mix
 WINDOW_WORDS = 35
 RUN_WORDS = 8
 BLOCK_BYTES = 4 << 20
-# The sketch has two rows of 2**27 counters, merged in segments; it takes 32 MB
-# for any corpus. A fuller sketch lets more windows through to the exact pass.
-ROW_BITS = 27
+# The sketch has two rows with a counter for each word of the corpus, merged in
+# segments. It stops growing at 2**29 counters a row, which take 128 MB; from there
+# on, ever more windows go through to the exact pass.
+MOST_ROW_BITS = 29
 SEGMENT_BITS = 20
 SLICE_WORDS = 2_000_000
 
@@ -58,10 +59,15 @@ def _sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[: len(values) - size + width], values[size - width :]) if size > width else values
 
 
-def _counters(runs: np.ndarray) -> list[np.ndarray]:
+def row_bits(words: int) -> int:
+    """The size of a row of the sketch, as a power of two."""
+    return min(max(words.bit_length(), SEGMENT_BITS), MOST_ROW_BITS)
+
+
+def _counters(runs: np.ndarray, bits: int) -> list[np.ndarray]:
     """The counter of each run in either row of the sketch."""
-    shift = np.uint64(64 - ROW_BITS)
-    return [runs >> shift, (mix(runs) >> shift) + np.uint64(1 << ROW_BITS)]
+    shift = np.uint64(64 - bits)
+    return [runs >> shift, (mix(runs) >> shift) + np.uint64(1 << bits)]
 
 
 def _least_runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -72,25 +78,29 @@ def _least_runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return runs, _sliding(runs, span, np.minimum) if len(fits) else runs[:0], fits
 
 
-def _count(batches: Batches) -> Batches:
+def _count(bits: int) -> Callable[[Batches], Batches]:
     """Sparse partial sketches: the counters that a block raises once, and more than once."""
-    for batch in batches:
-        for texts in batch["texts"]:
-            runs, least, fits = _least_runs(Words(texts.values))
-            if not fits.any():
-                continue
-            span = WINDOW_WORDS - RUN_WORDS + 1
-            edge = np.zeros(span - 1, np.uint64)
-            reach = _sliding(np.concatenate([edge, np.where(fits, least, 0), edge]), span, np.maximum)
-            counted = runs[reach == runs]
-            counters, times = np.unique(np.concatenate(_counters(counted)), return_counts=True)
-            segment = (counters >> np.uint64(SEGMENT_BITS)).astype(np.int32)
-            cuts = np.flatnonzero(np.diff(segment, prepend=-1))
-            place = (counters & np.uint64((1 << SEGMENT_BITS) - 1)).astype(np.uint32) * 2 + (times > 1)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(segment[cuts]), pa.array([p.astype("<u4").tobytes() for p in np.split(place, cuts[1:])])],
-                ["segment", "counters"],
-            )
+
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            for texts in batch["texts"]:
+                runs, least, fits = _least_runs(Words(texts.values))
+                if not fits.any():
+                    continue
+                span = WINDOW_WORDS - RUN_WORDS + 1
+                edge = np.zeros(span - 1, np.uint64)
+                reach = _sliding(np.concatenate([edge, np.where(fits, least, 0), edge]), span, np.maximum)
+                counted = runs[reach == runs]
+                counters, times = np.unique(np.concatenate(_counters(counted, bits)), return_counts=True)
+                segment = (counters >> np.uint64(SEGMENT_BITS)).astype(np.int32)
+                cuts = np.flatnonzero(np.diff(segment, prepend=-1))
+                place = (counters & np.uint64((1 << SEGMENT_BITS) - 1)).astype(np.uint32) * 2 + (times > 1)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(segment[cuts]), pa.array([p.astype("<u4").tobytes() for p in np.split(place, cuts[1:])])],
+                    ["segment", "counters"],
+                )
+
+    return run
 
 
 def _merge(batches: Batches) -> Batches:
@@ -115,7 +125,7 @@ def _candidates(words: Words, sketch: np.ndarray) -> tuple[np.ndarray, np.ndarra
     _, least, fits = _least_runs(words)
     places = np.flatnonzero(fits)
     hit = np.ones(len(places), bool)
-    for counters in _counters(least[places]):
+    for counters in _counters(least[places], len(sketch).bit_length() + 1):
         bits = sketch[counters >> np.uint64(3)] >> (counters & np.uint64(7)).astype(np.uint8)
         hit &= (bits & 1).astype(bool)
     places = places[hit]
@@ -220,15 +230,17 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     )
     blocks = stored(packed, "text-blocks")
     session = docs.sparkSession
-    partial = blocks.select("texts").mapInArrow(_count, "segment int, counters binary")
+    total = blocks.agg(F.sum("n_words")).first()[0] or 0
+    bits = row_bits(total)
+    partial = blocks.select("texts").mapInArrow(_count(bits), "segment int, counters binary")
     merged = partial.repartition("segment").mapInArrow(_merge, "segment int, bits binary")
-    sketch = np.zeros(2 << (ROW_BITS - 3), np.uint8)
+    sketch = np.zeros(2 << (bits - 3), np.uint8)
     width = 1 << (SEGMENT_BITS - 3)
     for segment, bits in merged.toLocalIterator():
         sketch[segment * width : (segment + 1) * width] = np.frombuffer(bits, np.uint8)
     shared = session.sparkContext.broadcast(sketch)
 
-    slices = 1 + (blocks.agg(F.sum("n_words")).first()[0] or 0) // SLICE_WORDS
+    slices = 1 + total // SLICE_WORDS
     asked = blocks.select("block", "texts").mapInArrow(
         _ask(shared, slices), "slice long, block long, hashes binary, twice binary"
     )
