@@ -3,7 +3,10 @@
 Each permutation of the shingle hashes gives two signature values, the minimum
 and the maximum, so 64 permutations fill a signature of 128 values. Documents
 that agree on one band of four values are compared on their full shingle sets.
-At a similarity of 0.75 a pair misses all 32 bands with probability 5e-6.
+At a similarity of 0.75 a pair misses all 32 bands with a probability below 1e-5.
+It would be up to 1e-4 for short texts, where minimum and maximum depend on each
+other. So these are also compared if they share one of their first shingles in a
+fixed order, which similar sets always do.
 """
 
 from __future__ import annotations
@@ -25,9 +28,11 @@ BANDS = 32
 MIN_PERCENT = 75
 # Of 128 values, 96 agree on average at a similarity of 0.75; fewer than 72 do in 1 of 10**6 pairs.
 MIN_AGREEING = 72
+# Pairs with a set of up to 16 shingles are always found; the other may have a third more.
+SHORT_SET = 21
 BLOCK = 256
 NUMBERS = ["node", "component", "n_shingles", "signature"]
-SIGNED = "doc_id long, text_key binary, n_shingles long, set_key binary, signature array<long>"
+SIGNED = "doc_id long, text_key binary, n_shingles long, set_key binary, signature array<long>, first_shingles array<long>"
 
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, (2, PERMUTATIONS), dtype=np.uint64)
 
@@ -63,6 +68,14 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return values.view(np.int64)
 
 
+def first_shingles(shingles: np.ndarray) -> np.ndarray:
+    """The least shingles of a short set; two sets similar enough have one of these in common."""
+    size = len(shingles)
+    if size > SHORT_SET:
+        return shingles[:0].view(np.int64)
+    return shingles[: size - -(-MIN_PERCENT * size // 100) + 1 if size else 0].view(np.int64)
+
+
 def _similar(one: np.ndarray, other: np.ndarray) -> bool:
     merged = np.sort(np.concatenate([one, other]))
     both = np.count_nonzero(merged[1:] == merged[:-1])
@@ -83,8 +96,9 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(bands)),
+                    pa.array([first_shingles(s) for s in sets], pa.list_(pa.int64())),
                 ],
-                ["doc_id", "text_key", "n_shingles", "set_key", "signature"],
+                ["doc_id", "text_key", "n_shingles", "set_key", "signature", "first_shingles"],
             )
 
 
@@ -106,13 +120,15 @@ def _short_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs from two blocks of one bucket that are similar by signature and short sets.
 
-    A pair that shares several buckets is given by the first of them only.
+    A pair that shares several bands is given by the first of them only, and one that
+    shares a first shingle only if it shares no band.
     """
     for batch in batches:
         for row in batch.to_pylist():
             one, other = ({k: np.array([m[k] for m in row[side]]) for k in NUMBERS} for side in ("one", "other"))
             same = one["signature"][:, None, :] == other["signature"][None, :, :]
-            first = same.argmax(2) == row["band"]
+            short = row["band"] == BANDS
+            first = ~same.any(2) if short else same.argmax(2) == row["band"]
             apart = one["component"][:, None] != other["component"][None, :]
             if row["within"]:
                 apart &= one["node"][:, None] < other["node"][None, :]
@@ -120,7 +136,7 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             large = np.maximum(one["n_shingles"][:, None], other["n_shingles"][None, :])
             i, j = np.nonzero(first & apart & (100 * small >= MIN_PERCENT * large))
             values = one["signature"].view(np.uint16)[i] == other["signature"].view(np.uint16)[j]
-            likely = np.flatnonzero(values.sum(1) >= MIN_AGREEING)
+            likely = np.flatnonzero((values.sum(1) >= MIN_AGREEING) | short)
             sets = [[np.frombuffer(m["shingles"], np.uint32) for m in row[side]] for side in ("one", "other")]
             keep = [k for k in likely if _similar(sets[0][i[k]], sets[1][j[k]])]
             yield pa.RecordBatch.from_arrays(
@@ -155,12 +171,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signed = stored(named.mapInArrow(_sign, SIGNED), "signatures")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first")
     classes = signed.where("n_shingles > 0").groupBy("set_key").agg(
-        first, F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")
+        first, F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"),
+        F.first("first_shingles").alias("first_shingles"),
     )
     classes = stored(classes.withColumn("node", F.monotonically_increasing_id()), "classes")
 
     bucket = ["band", "value"]
     members = classes.select("node", "n_shingles", F.posexplode("signature").alias(*bucket))
+    short = classes.select("node", "n_shingles", F.lit(BANDS).alias("band"), F.explode("first_shingles").alias("value"))
+    members = members.union(short)
     shared = members.groupBy(*bucket).agg(F.count("*").alias("size")).where("size > 1")
     members = stored(spread_join(members, shared, bucket), "bucket-members")
     popular = members.groupBy("node").agg(F.sum("size").alias("popularity"))
