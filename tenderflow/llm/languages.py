@@ -44,7 +44,7 @@ def visible_text(html: str) -> str:
             at = end.end()
         else:
             unclosed.add(kind)
-            parts.append(html[at : hidden.end()])
+            parts.append(html[at : hidden.end() if kind else hidden.start()])
             at = hidden.end()
     return _TAG.sub(" ", "".join(parts) + html[at:])
 
