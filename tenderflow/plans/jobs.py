@@ -23,7 +23,7 @@ from tenderflow.schemas import (
     TARGET_OPPORTUNITY_COLUMNS,
 )
 from tenderflow.session import fresh_folder
-from tenderflow.sources import feed, sinks
+from tenderflow.sources import feed, pulls, sinks
 from tenderflow.sources.snapshots import SnapshotStore
 from tenderflow.sources.tables import read_table, stored, table_path
 from tenderflow.streaming import FeedLanding
@@ -478,6 +478,16 @@ def land_feed_pages(spark: SparkSession, root: str) -> DataFrame:
     return landing.notices()
 
 
+def paged_feed_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The notices of all whole pulls; failed ones are written out, to be made again."""
+    replies = _t(spark, root, "feed_replies")
+    # Both are small, and read more than once.
+    decided = stored(pulls.deciding_replies(replies), "deciding-replies")
+    ends = stored(pulls.pull_ends(_t(spark, root, "feed_pulls"), decided), "pull-ends")
+    pulls.failed_pulls(ends).write.parquet(fresh_folder(spark, "failed-pulls"))
+    return pulls.pulled_notices(replies, decided, ends)
+
+
 def opportunities_by_number_history(spark: SparkSession, root: str) -> DataFrame:
     return reports.opportunities_by_number_history(_notices(spark, root))
 

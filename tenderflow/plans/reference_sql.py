@@ -726,6 +726,35 @@ SELECT batch_day, ptype, page_no, page_pos, title, solicitationNumber, departmen
 FROM feed_notices"""
 )
 
+# Walks each pull page by page.
+PAGED_FEED_SCAN_SQL = f"""
+WITH RECURSIVE judged AS (
+  SELECT *, {_VERDICT} AS verdict,
+         row_number() OVER (PARTITION BY pull_id, page_no ORDER BY replied_at, reply_id) AS attempt
+  FROM feed_replies
+),
+answers AS (
+  SELECT pull_id, page_no, body, json_array_length(body, '$.opportunitiesData') AS n
+  FROM (
+    SELECT * FROM judged WHERE status NOT IN (502, 503, 504) OR attempt = 6
+    QUALIFY row_number() OVER (PARTITION BY pull_id, page_no ORDER BY attempt) = 1
+  )
+  WHERE verdict IN ('ok', 'empty')
+),
+walk AS (
+  SELECT p.*, 0 AS page_no, a.n, a.body FROM feed_pulls p JOIN answers a ON a.pull_id = p.pull_id AND a.page_no = 0
+  UNION ALL
+  SELECT w.pull_id, w.batch_day, w.ptype, w.page_limit, w.started_at, a.page_no, a.n, a.body
+  FROM walk w JOIN answers a ON a.pull_id = w.pull_id AND a.page_no = w.page_no + 1
+  WHERE w.n >= w.page_limit
+),
+decoded AS (
+  SELECT pull_id, batch_day, ptype, page_no, json_transform(body, '{_FEED_NOTICE_TYPE}').opportunitiesData AS data
+  FROM walk WHERE pull_id IN (SELECT pull_id FROM walk WHERE n < page_limit)
+)
+SELECT pull_id, batch_day, ptype, page_no, CAST(pos - 1 AS INTEGER) AS page_pos, n.*
+FROM (SELECT *, unnest(data) AS n, generate_subscripts(data, 1) AS pos FROM decoded)"""
+
 CONFORM_SCHEMA_SQL = (
     "WITH"
     + _feed_notices("2026-11-11", "2026-11-20")

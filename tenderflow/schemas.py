@@ -89,6 +89,27 @@ FEED_PAGES = T.StructType(
     ]
 )
 
+# One pull of a posting day and type from the paged feed, and the replies to it.
+FEED_PULLS = T.StructType(
+    [
+        T.StructField("pull_id", T.LongType(), True),
+        T.StructField("batch_day", T.DateType(), True),
+        T.StructField("ptype", T.StringType(), True),
+        T.StructField("page_limit", T.IntegerType(), True),
+        T.StructField("started_at", T.TimestampType(), True),
+    ]
+)
+FEED_REPLIES = T.StructType(
+    [
+        T.StructField("reply_id", T.LongType(), True),
+        T.StructField("pull_id", T.LongType(), True),
+        T.StructField("page_no", T.IntegerType(), True),
+        T.StructField("replied_at", T.TimestampType(), True),
+        T.StructField("status", T.IntegerType(), True),
+        T.StructField("body", T.StringType(), True),
+    ]
+)
+
 FIELD_CATALOG = T.StructType(
     [
         T.StructField("object_id", T.LongType(), True),
@@ -165,6 +186,8 @@ TARGET_CONTACT_COLUMNS = CONTACT_COLUMNS + ("loaded_day",)
 TABLE_SCHEMAS = {
     "notices": NOTICES,
     "feed_pages": FEED_PAGES,
+    "feed_pulls": FEED_PULLS,
+    "feed_replies": FEED_REPLIES,
     "field_catalog": FIELD_CATALOG,
     "import_specs": IMPORT_SPECS,
     "target_contacts": TARGET_CONTACTS,

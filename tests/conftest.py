@@ -6,7 +6,16 @@ import pytest
 
 from tenderflow.session import build_session
 
-TABLES = ("notices", "feed_pages", "field_catalog", "import_specs", "target_contacts", "target_opportunities")
+TABLES = (
+    "notices",
+    "feed_pages",
+    "feed_pulls",
+    "feed_replies",
+    "field_catalog",
+    "import_specs",
+    "target_contacts",
+    "target_opportunities",
+)
 
 
 @pytest.fixture(scope="session")

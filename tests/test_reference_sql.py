@@ -57,6 +57,7 @@ CASES = {
     "title_case": sql.TITLE_CASE_SQL,
     "notice_feed_scan": sql.NOTICE_FEED_SCAN_SQL,
     "response_unnest": sql.RESPONSE_UNNEST_SQL,
+    "paged_feed_scan": sql.PAGED_FEED_SCAN_SQL,
     "feed_page_validation": sql.FEED_PAGE_VALIDATION_SQL,
     "field_catalog_scan": sql.FIELD_CATALOG_SCAN_SQL,
     "filter_posted_window": sql.FILTER_POSTED_WINDOW_SQL,
