@@ -7,8 +7,9 @@ wide and the same in every process.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
-from functools import lru_cache
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -34,19 +35,29 @@ def mix(values: np.ndarray) -> np.ndarray:
     return out
 
 
-@lru_cache(maxsize=1)
-def _power_table(size: int) -> tuple[np.ndarray, np.ndarray]:
+def _power_tables(size: int) -> list[np.ndarray]:
     """Powers of an odd number and of its inverse modulo 2**64."""
     tables = []
     for base in (int(_STEP), pow(int(_STEP), -1, 2**64)):
         powers = np.full(size, base, np.uint64)
-        powers[0] = 1
-        tables.append(np.cumprod(powers, dtype=np.uint64))
-    return tables[0], tables[1]
+        powers[:1] = 1
+        tables.append(np.cumprod(powers, dtype=np.uint64, out=powers))
+    return tables
 
 
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    return _power_table(max(2 * CHUNK_BYTES, 1 << size.bit_length()))
+def _powers(size: int) -> list[np.ndarray]:
+    """At least ``size`` powers.
+
+    Code reaches the workers by value, so globals of this module last for one task
+    only. The worker's module table keeps one table for all tasks; a longer one, for
+    a very long text, is not kept.
+    """
+    if size > 2 * CHUNK_BYTES:
+        return _power_tables(size)
+    kept = sys.modules.setdefault("tenderflow_powers", ModuleType("tenderflow_powers"))
+    if not hasattr(kept, "tables"):
+        kept.tables = _power_tables(2 * CHUNK_BYTES)
+    return kept.tables
 
 
 def chunks(
