@@ -1,9 +1,10 @@
 """Removal of passages of 35 words or more that occur more than once in a corpus.
 
-A count-min sketch first finds the windows that may repeat, and only those are
-grouped exactly. The sketch counts one word run per window, the one with the
-smallest hash: equal windows have equal runs, so no repeated window is lost,
-and overlapping windows share a run, so the sketch holds few of them.
+A filter first finds the windows that may repeat, and only those are compared as
+a whole. It knows the word runs that occur more than once, of one run per window,
+the one with the smallest hash: equal windows have equal runs, so no repeated
+window is lost, and overlapping windows share a run, so there are few of them.
+Only repeated runs take room in the filter, which every worker holds.
 
 Texts are packed into blocks that every pass reads alike. For each slice of
 the hash range a block sends its distinct candidate windows and gets back one
@@ -26,13 +27,12 @@ from tenderflow.llm.words import Words, chunks, mix
 
 WINDOW_WORDS = 35
 RUN_WORDS = 8
-BLOCK_BYTES = 4 << 20
-# The sketch has two rows with a counter for each word of the corpus, merged in
-# segments. It stops growing at 2**29 counters a row, which take 128 MB; from there
-# on, ever more windows go through to the exact pass.
-MOST_ROW_BITS = 29
-SEGMENT_BITS = 20
+BLOCK_BYTES = 3 << 19
 SLICE_WORDS = 2_000_000
+# The filter has a bit for each word of the corpus. It stops growing at 2**28 bits, which
+# take 32 MB; from there on, ever more windows go through to the exact pass.
+SLICE_BITS = 21
+MOST_BITS = 28
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -59,15 +59,19 @@ def _sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[: len(values) - size + width], values[size - width :]) if size > width else values
 
 
-def row_bits(words: int) -> int:
-    """The size of a row of the sketch, as a power of two."""
-    return min(max(words.bit_length(), SEGMENT_BITS), MOST_ROW_BITS)
+def slice_bits(slices: int) -> int:
+    """The size of the filter of one slice, as a power of two."""
+    return max(min(SLICE_BITS, MOST_BITS - (slices - 1).bit_length()), 3)
 
 
-def _counters(runs: np.ndarray, bits: int) -> list[np.ndarray]:
-    """The counter of each run in either row of the sketch."""
-    shift = np.uint64(64 - bits)
-    return [runs >> shift, (mix(runs) >> shift) + np.uint64(1 << bits)]
+def _slices(hashes: np.ndarray, count: int) -> np.ndarray:
+    return ((hashes >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int64)
+
+
+def _bits(runs: np.ndarray, bits: int) -> list[np.ndarray]:
+    """The two bits of each run in the filter of its slice."""
+    mask = np.uint64((1 << bits) - 1)
+    return [runs & mask, (runs >> np.uint64(SLICE_BITS)) & mask]
 
 
 def _least_runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -78,8 +82,8 @@ def _least_runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return runs, _sliding(runs, span, np.minimum) if len(fits) else runs[:0], fits
 
 
-def _count(bits: int) -> Callable[[Batches], Batches]:
-    """Sparse partial sketches: the counters that a block raises once, and more than once."""
+def _count(count: int) -> Callable[[Batches], Batches]:
+    """For each slice of the hash range, the runs that stand for the windows of a block, twice if they recur."""
 
     def run(batches: Batches) -> Batches:
         for batch in batches:
@@ -90,61 +94,59 @@ def _count(bits: int) -> Callable[[Batches], Batches]:
                 span = WINDOW_WORDS - RUN_WORDS + 1
                 edge = np.zeros(span - 1, np.uint64)
                 reach = _sliding(np.concatenate([edge, np.where(fits, least, 0), edge]), span, np.maximum)
-                counted = runs[reach == runs]
-                counters, times = np.unique(np.concatenate(_counters(counted, bits)), return_counts=True)
-                segment = (counters >> np.uint64(SEGMENT_BITS)).astype(np.int32)
-                cuts = np.flatnonzero(np.diff(segment, prepend=-1))
-                place = (counters & np.uint64((1 << SEGMENT_BITS) - 1)).astype(np.uint32) * 2 + (times > 1)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(segment[cuts]), pa.array([p.astype("<u4").tobytes() for p in np.split(place, cuts[1:])])],
-                    ["segment", "counters"],
-                )
+                # Mixed, since the smallest hashes would crowd the first slices.
+                counted, times = np.unique(mix(runs[reach == runs]), return_counts=True)
+                counted = np.repeat(counted, np.minimum(times, 2))
+                part = _slices(counted, count)
+                cuts = np.flatnonzero(np.diff(part, prepend=-1))
+                parts = [x.tobytes() for x in np.split(counted, cuts[1:])]
+                yield pa.RecordBatch.from_arrays([pa.array(part[cuts]), pa.array(parts)], ["slice", "runs"])
 
     return run
 
 
-def _merge(batches: Batches) -> Batches:
-    """Sum partial sketches; gives one bit per counter, set from a count of two on."""
-    sums: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for segment, counters in zip(*(batch[c].to_pylist() for c in ("segment", "counters")), strict=True):
-            counts = sums.setdefault(segment, np.zeros(1 << SEGMENT_BITS, np.uint8))
-            places = np.frombuffer(counters, "<u4")
-            counts[places >> 1] = np.minimum(counts[places >> 1] + 1 + (places & 1), 2)
-    for segment, counts in sums.items():
-        bits = np.packbits(counts > 1, bitorder="little").tobytes()
-        yield pa.RecordBatch.from_arrays([pa.array([segment], pa.int32()), pa.array([bits])], ["segment", "bits"])
+def _filter(bits: int) -> Callable[[pa.Table], pa.Table]:
+    """The filter of one slice, with the bits of all runs that occur more than once in the corpus."""
 
+    def run(table: pa.Table) -> pa.Table:
+        runs = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table["runs"]])
+        runs.sort()
+        repeated = runs[1:][runs[1:] == runs[:-1]]
+        held = np.zeros(1 << bits, bool)
+        for places in _bits(repeated, bits):
+            held[places] = True
+        packed = np.packbits(held, bitorder="little").tobytes()
+        return pa.table({"slice": table["slice"][:1], "bits": pa.array([packed])})
 
-def _candidates(words: Words, sketch: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Windows that the sketch takes for repeated.
+    return run
+
+
+def _candidates(words: Words, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Windows that the filter takes for repeated.
 
     Returns their places, the distinct hashes in order, the number of each
     window's hash among these, and the place of one window for each hash.
     """
     _, least, fits = _least_runs(words)
     places = np.flatnonzero(fits)
+    runs = mix(least[places])
+    part = _slices(runs, len(known))
     hit = np.ones(len(places), bool)
-    for counters in _counters(least[places], len(sketch).bit_length() + 1):
-        bits = sketch[counters >> np.uint64(3)] >> (counters & np.uint64(7)).astype(np.uint8)
-        hit &= (bits & 1).astype(bool)
+    for bits in _bits(runs, known.shape[1].bit_length() + 2):
+        hit &= (known[part, bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
     places = places[hit]
     hashes, one, number = np.unique(words.windows(WINDOW_WORDS)[places], return_index=True, return_inverse=True)
     return places, hashes, number, places[one]
 
 
-def _slices(hashes: np.ndarray, count: int) -> np.ndarray:
-    return ((hashes >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int64)
-
-
-def _ask(sketch, count: int) -> Callable[[Batches], Batches]:
+def _ask(known, count: int) -> Callable[[Batches], Batches]:
     """For each slice of the hash range, a block's distinct candidates as 128-bit hashes."""
 
     def run(batches: Batches) -> Batches:
         for batch in batches:
             for block, texts in zip(batch["block"].to_pylist(), batch["texts"], strict=True):
                 words = Words(texts.values)
-                _, hashes, number, one = _candidates(words, sketch.value)
+                _, hashes, number, one = _candidates(words, known.value)
                 if not len(hashes):
                     continue
                 again = words.windows(WINDOW_WORDS, seed=35)[one]
@@ -181,7 +183,7 @@ def _answer(table: pa.Table) -> pa.Table:
     )
 
 
-def _clean(sketch) -> Callable[[Batches], Batches]:
+def _clean(known) -> Callable[[Batches], Batches]:
     """Texts without the words that repeated windows cover."""
 
     def run(batches: Batches) -> Batches:
@@ -191,7 +193,7 @@ def _clean(sketch) -> Callable[[Batches], Batches]:
                 covered = np.zeros(len(words.starts) + 1, np.int64)
                 if answers:
                     bits = [np.unpackbits(np.frombuffer(a["bits"], np.uint8), count=a["size"]) for a in answers]
-                    places, _, number, _ = _candidates(words, sketch.value)
+                    places, _, number, _ = _candidates(words, known.value)
                     places = places[np.concatenate(bits).astype(bool)[number]]
                     np.add.at(covered, places, 1)
                     np.add.at(covered, places + WINDOW_WORDS, -1)
@@ -231,16 +233,15 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     blocks = stored(packed, "text-blocks")
     session = docs.sparkSession
     total = blocks.agg(F.sum("n_words")).first()[0] or 0
-    bits = row_bits(total)
-    partial = blocks.select("texts").mapInArrow(_count(bits), "segment int, counters binary")
-    merged = partial.repartition("segment").mapInArrow(_merge, "segment int, bits binary")
-    sketch = np.zeros(2 << (bits - 3), np.uint8)
-    width = 1 << (SEGMENT_BITS - 3)
-    for segment, bits in merged.toLocalIterator():
-        sketch[segment * width : (segment + 1) * width] = np.frombuffer(bits, np.uint8)
-    shared = session.sparkContext.broadcast(sketch)
-
     slices = 1 + total // SLICE_WORDS
+    bits = slice_bits(slices)
+    runs = blocks.select("texts").mapInArrow(_count(slices), "slice long, runs binary")
+    filters = runs.groupBy("slice").applyInArrow(_filter(bits), "slice long, bits binary").toArrow()
+    known = np.zeros((slices, 1 << (bits - 3)), np.uint8)
+    for number, held in zip(filters["slice"].to_pylist(), filters["bits"], strict=True):
+        known[number] = np.frombuffer(held.as_buffer(), np.uint8)
+    shared = session.sparkContext.broadcast(known)
+
     asked = blocks.select("block", "texts").mapInArrow(
         _ask(shared, slices), "slice long, block long, hashes binary, twice binary"
     )
