@@ -10,11 +10,9 @@ from __future__ import annotations
 
 import os
 import re
-import sys
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tenderflow.llm.tables import stored
+from tenderflow.llm.worker_memory import kept_by_worker
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
@@ -70,15 +69,8 @@ class _Encoder(dict):
 
 
 def _encoder(definition: str) -> _Encoder:
-    """The encoder of this worker process.
-
-    Code reaches the workers by value, so globals of this module last for one
-    task only. The worker's module table keeps the known words for later tasks.
-    """
-    kept = sys.modules.setdefault("tenderflow_encoders", ModuleType("tenderflow_encoders"))
-    if getattr(kept, "definition", None) != definition:
-        kept.definition, kept.encoder = definition, _Encoder(definition)
-    return kept.encoder
+    """The encoder of this worker process, with the words known from earlier tasks."""
+    return kept_by_worker(definition, lambda: _Encoder(definition))
 
 
 def _tokenize(definition) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

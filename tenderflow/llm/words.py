@@ -7,14 +7,14 @@ wide and the same in every process.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
-from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tenderflow.llm.worker_memory import kept_by_worker
+
 CHUNK_BYTES = 1 << 20
 _WHITE = np.zeros(256, bool)
 _WHITE[[0x20, *range(0x09, 0x0E)]] = True
@@ -46,18 +46,10 @@ def _power_tables(size: int) -> list[np.ndarray]:
 
 
 def _powers(size: int) -> list[np.ndarray]:
-    """At least ``size`` powers.
-
-    Code reaches the workers by value, so globals of this module last for one task
-    only. The worker's module table keeps one table for all tasks; a longer one, for
-    a very long text, is not kept.
-    """
+    """At least ``size`` powers. A longer table, for a very long text, is not kept."""
     if size > 2 * CHUNK_BYTES:
         return _power_tables(size)
-    kept = sys.modules.setdefault("tenderflow_powers", ModuleType("tenderflow_powers"))
-    if not hasattr(kept, "tables"):
-        kept.tables = _power_tables(2 * CHUNK_BYTES)
-    return kept.tables
+    return kept_by_worker("powers", lambda: _power_tables(2 * CHUNK_BYTES))
 
 
 def chunks(
