@@ -51,12 +51,26 @@ class _Encoder(dict):
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
+        self.plain = self._leaves_letters("word")
+
+    def _leaves_letters(self, word: str) -> bool:
+        """Whether all steps before the model leave a word of the letters a-z as it is."""
+        normal, parts = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        word_there = normal.normalize_str(word) if normal else word
+        return parts is not None and [part for part, _ in parts.pre_tokenize_str(word_there)] == [word]
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) > CACHED_WORDS:
             self.clear()
         ends = _SIGNS_AFTER_LETTER.fullmatch(word)
-        self[word] = ids = self[ends[1]] + self[ends[2]] if ends else self.whole(word.decode())
+        if ends:
+            ids = self[ends[1]] + self[ends[2]]
+        elif self.plain and word.isalpha():  # only a-z count as letters in bytes
+            ids = np.array([token.id for token in self.model.tokenize(word.decode())], "<u4").tobytes()
+        else:
+            ids = self.whole(word.decode())
+        self[word] = ids
         return ids
 
     def whole(self, text: str) -> bytes:
