@@ -178,17 +178,16 @@ def opportunity_decisions(batch: DataFrame, target: DataFrame) -> DataFrame:
     return joined.withColumn("action", action)
 
 
-def apply_opportunity_decisions(target: DataFrame, decisions: DataFrame) -> DataFrame:
-    written = decisions.where(F.col("action").isin("insert", "update", "unchanged"))
-    kept = target.join(
-        written.select(F.col(KEY).alias("solicitationNumber")), "solicitationNumber", "left_anti"
-    ).select(*TARGET_OPPORTUNITY_COLUMNS)
-    return kept.unionByName(written.select(*TARGET_OPPORTUNITY_COLUMNS))
-
-
 def upsert_opportunities(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Insert or update opportunities by exact number, never overwriting newer rows."""
-    return apply_opportunity_decisions(target, opportunity_decisions(batch, target))
+    """Insert or update opportunities by exact number, never overwriting newer rows.
+
+    Target and batch meet once, in a full join, so neither is computed or moved twice.
+    """
+    old = target.select(F.col("solicitationNumber").alias(KEY), F.struct(*TARGET_OPPORTUNITY_COLUMNS).alias("_old"))
+    new = reduce_opportunity_batch(batch).select(KEY, F.struct(*TARGET_OPPORTUNITY_COLUMNS).alias("_new"))
+    stays = F.col("_new").isNull() | (F.col("_old.loaded_day") > F.col("_new.loaded_day"))
+    row = F.when(stays, F.col("_old")).otherwise(F.col("_new"))
+    return old.join(new, KEY, "full").select(row.alias("_row")).select("_row.*")
 
 
 # --------------------------------------------------------------------------

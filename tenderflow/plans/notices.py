@@ -115,8 +115,14 @@ def prepare(kept: DataFrame, null_keys_match: bool = False) -> NoticeFrames:
     address = [
         F.col("officeAddress").getField(f).alias(c) for f, c in zip(_ADDRESS_FIELDS, ADDRESS_COLUMNS)
     ]
+    poc = F.coalesce(F.col("pointOfContact"), F.array())
+    own_primaries = F.filter(
+        F.transform(poc, lambda c, i: F.struct(F.col("_nord"), i.alias("_contact_pos"), c.alias("_c"))),
+        lambda m: _valid_role(m.getField("_c"), ROLE_PRIMARY),
+    )
     notices = keyed.select(
-        *GROUP, "_nord", "notice_id", *NOTICE_TEXT_FIELDS, *address, "uiLink"
+        *GROUP, "_nord", "notice_id", *NOTICE_TEXT_FIELDS, *address, "uiLink",
+        F.try_element_at(own_primaries, F.lit(-1)).alias("_last_primary"),
     )
 
     mentions = keyed.select(
@@ -136,6 +142,7 @@ def prepare(kept: DataFrame, null_keys_match: bool = False) -> NoticeFrames:
             c.getField("email").alias(f"{prefix}email"),
             c.getField("phone").alias(f"{prefix}phone"),
             c.getField("title").alias(f"{prefix}title"),
+            c.getField("fullName").alias(f"{prefix}fullName"),
             first_name(c.getField("fullName")).alias(f"{prefix}firstName"),
             last_name(c.getField("fullName")).alias(f"{prefix}lastName"),
         )
@@ -143,7 +150,6 @@ def prepare(kept: DataFrame, null_keys_match: bool = False) -> NoticeFrames:
     primaries = role_frame(ROLE_PRIMARY, "primary_", "_pord")
     secondaries = role_frame(ROLE_SECONDARY, "secondary_", "_sord")
 
-    poc = F.coalesce(F.col("pointOfContact"), F.array())
     stats = (
         keyed.groupBy(*GROUP)
         .agg(
@@ -218,6 +224,8 @@ def opportunities(kept: DataFrame, null_keys_match: bool = False, **kw) -> DataF
 _WHOLE_NOTICE = (*NOTICE_COLUMNS, "uiLink", "notice_id")
 # The notice columns a unique contact takes from its first opportunity.
 _CONTACT_NOTICE_COLUMNS = tuple(src for _, src in CONTACT_SOURCES if not src.startswith("primary_"))
+# The columns made from a primary contact's full name.
+_NAMES = {"primary_firstName": first_name, "primary_lastName": last_name}
 
 
 def _first_notice(frames: NoticeFrames, agg=F.min, payload=_WHOLE_NOTICE) -> DataFrame:
@@ -292,22 +300,17 @@ def unique_contact_rows(frames: NoticeFrames) -> DataFrame:
 
     Contact fields come from the first row's primary mention; address and
     organisation from that row's notice. ``_ord`` keeps the row's feed order
-    for the keyed load.
+    for the keyed load. Names are split and title-cased last, for the rows that stay.
     """
     cand = primary_candidates(frames, _CONTACT_NOTICE_COLUMNS)
     order = F.struct(F.col("_rank"), F.col("_n._nord").alias("n"), F.col("_pord").alias("p"))
-    sources = {
-        "primary_email": F.col("primary_email"),
-        "primary_firstName": F.col("primary_firstName"),
-        "primary_lastName": F.col("primary_lastName"),
-        "primary_phone": F.col("primary_phone"),
-        "primary_title": F.col("primary_title"),
-    }
     row = F.struct(
         *[
-            (sources[src] if src in sources else F.col(f"_n.{src}")).alias(dst)
+            F.col(src if src.startswith("primary_") else f"_n.{src}").alias(dst)
             for dst, src in CONTACT_SOURCES
-        ]
+            if src not in _NAMES
+        ],
+        "primary_fullName",
     )
     best = cand.groupBy("batch_day", "primary_email").agg(
         F.min(F.struct(order.alias("o"), row.alias("r"))).alias("_b")
@@ -315,37 +318,50 @@ def unique_contact_rows(frames: NoticeFrames) -> DataFrame:
     return best.select(
         "batch_day",
         F.col("_b.o").alias("_ord"),
-        *[F.col(f"_b.r.{dst}").alias(dst) for dst, _ in CONTACT_SOURCES],
+        *[
+            (_NAMES[src]("_b.r.primary_fullName") if src in _NAMES else F.col(f"_b.r.{dst}")).alias(dst)
+            for dst, src in CONTACT_SOURCES
+        ],
     )
 
 
-def last_rows_by_number(frames: NoticeFrames) -> DataFrame:
+def last_rows_by_number(frames: NoticeFrames, by_day: bool = True) -> DataFrame:
     """The last opportunity row (22 stored columns) of each (batch_day, number).
 
+    Without ``by_day``, that of each number, from the last of its days; rows without a
+    number are then left out. The result stays partitioned by number for a load.
+
     The last row of a group pairs its last notice with its last primary
     mention; across the types of a day the highest type rank wins. Groups
-    without a valid primary yield no opportunity and are skipped.
+    without a valid primary yield no opportunity and are skipped. Every notice
+    brings its own last mention along, so one pass finds both without a join.
     """
-    last_notice = _first_notice(frames, F.max)
-    last_primary = frames.primaries.groupBy(*GROUP).agg(
-        F.max(F.struct("_pord", *PRIMARY_COLUMNS)).alias("_p")
-    )
-    per_group = last_primary.join(last_notice, list(GROUP), "inner").withColumn(
-        "_rank", type_rank("ptype")
-    )
-    order = F.struct(F.col("_rank"), F.col("_n._nord").alias("n"), F.col("_p._pord").alias("p"))
-    row = F.struct(
-        *[F.col(f"_n.{c}").alias(c) for c in NOTICE_COLUMNS],
-        *[F.col(f"_p.{c}").alias(c) for c in PRIMARY_COLUMNS],
-        F.col("_n.uiLink").alias("uiLink"),
-    )
-    best = per_group.groupBy("batch_day", "_key_null", "_key").agg(
-        F.max(F.struct(order.alias("o"), row.alias("r"))).alias("_b")
+    per_group = (
+        frames.notices.groupBy(*GROUP)
+        .agg(F.max(F.struct("_nord", *_WHOLE_NOTICE)).alias("_n"), F.max("_last_primary").alias("_p"))
+        .where(F.col("_p").isNotNull())
+        .withColumn("_rank", type_rank("ptype"))
     )
+    mention = F.struct(F.col("_p._nord"), F.col("_p._contact_pos"))
+    order = F.struct(F.col("_rank"), F.col("_n._nord").alias("n"), mention.alias("p"))
+    row = F.struct(*[F.col(f"_n.{c}").alias(c) for c in (*NOTICE_COLUMNS, "uiLink")], F.col("_p._c").alias("_c"))
+    if by_day:
+        keyed, number = per_group.groupBy("batch_day", "_key_null", "_key"), group_number()
+    else:
+        keyed, number = per_group.where(~F.col("_key_null")).groupBy("_key"), F.col("_key")
+    best = keyed.agg(F.max(F.struct("batch_day", order.alias("o"), row.alias("r"))).alias("_b"))
+
+    def stored_column(name: str) -> Column:
+        if name == "solicitationNumber":
+            return number
+        if name in _NAMES:
+            return _NAMES[name]("_b.r._c.fullName")
+        return F.col(f"_b.r._c.{name.removeprefix('primary_')}" if name in PRIMARY_COLUMNS else f"_b.r.{name}")
+
     return best.select(
-        "batch_day",
+        "_b.batch_day",
         F.col("_b.o").alias("_ord"),
-        *[F.col(f"_b.r.{c}").alias(c) for c in OPPORTUNITY_STORED_COLUMNS],
+        *[stored_column(c).alias(c) for c in OPPORTUNITY_STORED_COLUMNS],
     )
 
 

@@ -54,9 +54,9 @@ def contact_batch(frames: nm.NoticeFrames) -> DataFrame:
     return nm.unique_contact_rows(frames).withColumn("loaded_day", F.col("batch_day"))
 
 
-def opportunity_batch(frames: nm.NoticeFrames) -> DataFrame:
-    """The last opportunity row per number and day, stamped with the posting day."""
-    return nm.last_rows_by_number(frames).withColumn("loaded_day", F.col("batch_day"))
+def opportunity_batch(frames: nm.NoticeFrames, by_day: bool = True) -> DataFrame:
+    """The last opportunity row per number and day (or per number), stamped with its posting day."""
+    return nm.last_rows_by_number(frames, by_day).withColumn("loaded_day", F.col("batch_day"))
 
 
 def count_rows_sent(frames: nm.NoticeFrames, contacts: DataFrame, *by: str) -> DataFrame:
@@ -94,8 +94,7 @@ def load_frames(
     new_contacts = upsert.upsert_contacts(target_contacts, contacts)
     contacts_path, n_contacts = store.publish("contacts", new_contacts, note)
     log.info("published contact snapshot %s (%d rows)", contacts_path, n_contacts)
-    opps = _stored(opportunity_batch(frames), store, "opportunities")
-    new_opps = upsert.upsert_opportunities(target_opportunities, opps)
+    new_opps = upsert.upsert_opportunities(target_opportunities, opportunity_batch(frames, by_day=False))
     opps_path, n_opps = store.publish("opportunities", new_opps, note)
     log.info("published opportunity snapshot %s (%d rows)", opps_path, n_opps)
     return contacts_path, opps_path, contacts

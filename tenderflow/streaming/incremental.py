@@ -39,8 +39,14 @@ from tenderflow.sources.snapshots import SnapshotStore
 from tenderflow.sources.tables import read_written
 
 
+# What the loads read of a landed notice: its place in the feed and the payload the target can take.
+LOADED_FIELDS = T.StructType(
+    [f for f in NOTICES.fields if f.name not in ("landed_at", "noticeId", "description", "resourceLinks")]
+)
+
+
 class SeenRows:
-    """Every landed row a stream has delivered, by epoch and posting day."""
+    """Every landed row a stream has delivered, by epoch and posting day, with the fields the loads read."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -54,7 +60,7 @@ class SeenRows:
         Rebalancing gives small days one task each and splits heavy ones.
         """
         (
-            batch.withColumn("epoch", F.lit(epoch).cast("long"))
+            batch.select(*LOADED_FIELDS.names, F.lit(epoch).cast("long").alias("epoch"))
             .hint("rebalance", F.col("batch_day"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -65,8 +71,8 @@ class SeenRows:
     def days(self, days: list) -> DataFrame:
         """All rows seen so far for ``days``; only those days' folders are listed."""
         paths = [f"{self.root}/batch_day={d.isoformat()}" for d in days]
-        rows = self.spark.read.option("basePath", self.root).parquet(*paths)
-        return rows.select(*[F.col(f.name).cast(f.dataType) for f in NOTICES.fields])
+        rows = self.spark.read.schema(LOADED_FIELDS).option("basePath", self.root).parquet(*paths)
+        return rows.select(*LOADED_FIELDS.names)
 
 
 def touched_days(batch: DataFrame) -> list:

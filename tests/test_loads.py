@@ -1,6 +1,8 @@
 """Keyed loads: upsert rules, idempotence, order independence, links and spec checks."""
 
+import contextlib
 import datetime as dt
+import io
 
 import pytest
 from pyspark.sql import functions as F
@@ -173,3 +175,15 @@ def test_results_do_not_depend_on_input_partitioning(spark, sf001):
         a = sorted(map(tuple, build(notices, "2026-11-19").collect()), key=repr)
         b = sorted(map(tuple, build(spread, "2026-11-19").collect()), key=repr)
         assert a == b
+
+
+def test_a_load_reads_the_target_opportunities_once(spark, scratch):
+    row = {"solicitationNumber": "K1", "loaded_day": DAY}  # made up for the test
+    kept = tuple(row.get(c) for c in TARGET_OPPORTUNITIES.names)
+    spark.createDataFrame([kept], TARGET_OPPORTUNITIES).write.parquet(f"{scratch}/target")
+    target = spark.read.schema(TARGET_OPPORTUNITIES).parquet(f"{scratch}/target")
+    new = upsert.upsert_opportunities(target, sync.opportunity_batch(_frames(spark)))
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        new.explain("simple")
+    assert plan.getvalue().count("FileScan parquet") == 1
+    assert "K1" in {r.solicitationNumber for r in new.collect()}
