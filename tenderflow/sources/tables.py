@@ -25,7 +25,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
-def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_written(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a Parquet table that a job keeps; it is empty until the job first writes."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):

@@ -3,8 +3,9 @@
 Notices land in files, in arrival order; rows of one posting day may arrive
 over many micro-batches and many days late. A day's result depends on all of
 its rows (first contact per address, last row per number), so a micro-batch
-is used only to find the days it touches; those days are then recomputed
-whole from every row seen so far.
+is used only to find what it touches, which is then worked out again from every
+row seen so far: whole days for the keyed loads, and the solicitation numbers of the
+new notices for the contacts of each day.
 
 Durability and replay:
 
@@ -36,7 +37,7 @@ from tenderflow.plans import notices as nm
 from tenderflow.plans.sync import DEFAULT_OPPORTUNITY_SPEC, load_frames
 from tenderflow.schemas import CONTACT_COLUMNS, NOTICES, TARGET_CONTACTS, TARGET_OPPORTUNITIES
 from tenderflow.sources.snapshots import SnapshotStore
-from tenderflow.sources.tables import read_written
+from tenderflow.sources.tables import read_written, stored
 
 
 # What the loads read of a landed notice: its place in the feed and the payload the target can take.
@@ -141,12 +142,28 @@ class IncrementalLoad:
         return self._current("contacts", self.initial_contacts, TARGET_CONTACTS)
 
 
+# What tells one solicitation number of a day and notice type from another.
+_NUMBER = ("batch_day", "ptype", "solicitationNumber")
+
+_NOTICE_PLACE = "struct<page_no: int, page_pos: int, notice_id: bigint>"
+_KEPT_CONTACTS = (
+    f"_ord struct<_rank: int, n: {_NOTICE_PLACE}, p: struct<_nord: {_NOTICE_PLACE}, _contact_pos: int>>, "
+    + "".join(f"{c} string, " for c in CONTACT_COLUMNS)
+    + "batch_day date"
+)
+
+
 @dataclass
 class DailyContactsStream:
     """Maintains, per posting day, that day's unique primary contacts.
 
-    A touched day's rows are replaced as a whole (dynamic partition
-    overwrite), so earlier states of a day never add up.
+    New notices can change the contacts of their own solicitation numbers only.
+    So a micro-batch works out the contacts of those numbers again, from all their
+    notices seen so far, and keeps them under ``epoch=<id>``, which a replay replaces.
+
+    More notices never move a contact's first row back in feed order. Of the
+    rows kept for an address and day, the first is therefore the current one, and it
+    replaces the others when the result is read.
     """
 
     spark: SparkSession
@@ -165,12 +182,15 @@ class DailyContactsStream:
         days = touched_days(batch)
         if not days:
             return
-        frames = nm.prepare(nm.keep_notices(seen.days(days)))
-        contacts = nm.unique_contact_rows(frames).select("batch_day", *CONTACT_COLUMNS)
+        kept = nm.keep_notices(seen.days(days))
+        if epoch > 0:  # in the first epoch, every number is new
+            touched = nm.keep_notices(batch).select(*_NUMBER).where("solicitationNumber is not null").distinct()
+            kept = kept.join(stored(touched, "touched-numbers"), list(_NUMBER), "left_semi")
+        contacts = nm.unique_contact_rows(nm.prepare(kept)).withColumn("epoch", F.lit(epoch).cast("long"))
         (
             contacts.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_day")
+            .partitionBy("epoch")
             .parquet(self.result_path)
         )
 
@@ -185,5 +205,7 @@ class DailyContactsStream:
 
     def result(self) -> DataFrame:
         """Every posting day's unique contacts so far (empty, with its schema, before any)."""
-        schema = T.StructType([T.StructField(c, T.StringType()) for c in CONTACT_COLUMNS]).add("batch_day", T.DateType())
-        return read_written(self.spark, self.result_path, schema).select("batch_day", *CONTACT_COLUMNS)
+        kept = read_written(self.spark, self.result_path, _KEPT_CONTACTS)
+        others = [c for c in CONTACT_COLUMNS if c != "EmailAddress"]
+        first = kept.groupBy("batch_day", "EmailAddress").agg(F.min(F.struct("_ord", *others)).alias("_c"))
+        return first.select("batch_day", "EmailAddress", "_c.*").select("batch_day", *CONTACT_COLUMNS)

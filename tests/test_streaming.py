@@ -1,11 +1,13 @@
 """Streaming loads: resume from the checkpoint, replay safely, end equal to the backfill."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from tenderflow.functions.dates import utc_date
 from tenderflow.plans import daily, sync
 from tenderflow.plans import notices as nm
-from tenderflow.schemas import CONTACT_COLUMNS
+from tenderflow.schemas import CONTACT_COLUMNS, NOTICES
 from tenderflow.sources.snapshots import SnapshotStore
 from tenderflow.sources.tables import read_table, table_path
 from tenderflow.streaming import DailyContactsStream, IncrementalLoad
@@ -84,3 +86,27 @@ def test_daily_contacts_before_any_rows_is_empty_with_schema(spark, scratch):
     stream = DailyContactsStream(spark, f"{scratch}/landing", f"{scratch}/state", f"{scratch}/ckpt")
     result = stream.result()
     assert result.count() == 0 and result.columns == ["batch_day", *CONTACT_COLUMNS]
+
+
+def _notice(k, day, page_pos, number, email, department):
+    """A notice made up for the test."""
+    contact = {"type": "primary", "email": email, "phone": None, "title": None, "fullName": "Ann Lee"}
+    values = {
+        "notice_id": k, "batch_day": day, "ptype": "r", "page_no": 0, "page_pos": page_pos, "active": "Yes",
+        "solicitationNumber": number, "department": department, "pointOfContact": [contact],
+    }
+    return tuple(values.get(f.name) for f in NOTICES.fields)
+
+
+def test_late_notices_correct_the_contacts_of_their_numbers_only(spark, scratch):
+    day = dt.date(2026, 11, 2)
+    stream = DailyContactsStream(spark, f"{scratch}/landing", f"{scratch}/state", f"{scratch}/ckpt")
+    early = [_notice(1, day, 5, "A", "a@example.org", "D1"), _notice(2, day, 6, "B", "b@example.org", "D2")]
+    stream._process(spark.createDataFrame(early, NOTICES), 0)
+    late = spark.createDataFrame([_notice(3, day, 1, "A", "c@example.org", "D3")], NOTICES)
+    for _ in range(2):  # a replay changes nothing
+        stream._process(late, 1)
+        found = {(r.EmailAddress, r.department) for r in stream.result().collect()}
+        assert found == {("a@example.org", "D3"), ("b@example.org", "D2"), ("c@example.org", "D3")}
+    written = spark.read.parquet(f"{stream.result_path}/epoch=1")
+    assert {r.EmailAddress for r in written.collect()} == {"a@example.org", "c@example.org"}
